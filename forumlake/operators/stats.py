@@ -62,28 +62,30 @@ def trim_upper_by(df: DataFrame, wait: str, k: float, by: list[str]) -> DataFram
     return joined.where(_keep_below(wait, F.col("_m"), F.col("_s"), k)).drop("_m", "_s")
 
 
-def trim_until_stable(df: DataFrame, wait: str, k: float, checkpoint=None,
+def trim_until_stable(waits: DataFrame, wait: str, k: float,
                       max_rounds: int = 10_000) -> tuple[DataFrame, int]:
     """Trim at ``mean + k * sd`` repeatedly until a round removes nothing.
 
-    Each round needs only the two statistics of the current waits and a
-    count, all small aggregates; the waits are cut from their lineage each
-    round with ``checkpoint`` (a DataFrame -> DataFrame function) when given.
+    A round only ever lowers the cut-off (values at or above the new cut-off
+    are removed, and a round that would raise it removes nothing), so the
+    waits left after any round are ``waits`` below the latest cut-off. Each
+    round is therefore one small aggregate over the same input, which the
+    caller should have cut from its lineage. Stops when a round removes
+    nothing or the deviation is null or zero.
     Returns the remaining waits and the number of rounds that removed rows.
     """
-    current = df
-    rounds = 0
-    stats = current.agg(F.count(wait).alias("n"), F.avg(wait).alias("m"),
-                        F.stddev_samp(wait).alias("s")).first()
+    def stats_of(df: DataFrame):
+        return df.agg(F.count(wait).alias("n"), F.avg(wait).alias("m"),
+                      F.stddev_samp(wait).alias("s")).first()
+
+    current, rounds = waits, 0
+    stats = stats_of(current)
     while rounds < max_rounds:
         n, m, s = stats["n"], stats["m"], stats["s"]
         if s is None or s == 0:
             break
-        trimmed = current.where(F.col(wait) < F.lit(m) + F.lit(k) * F.lit(s))
-        if checkpoint is not None:
-            trimmed = checkpoint(trimmed)
-        new_stats = trimmed.agg(F.count(wait).alias("n"), F.avg(wait).alias("m"),
-                                F.stddev_samp(wait).alias("s")).first()
+        trimmed = current.where(F.col(wait) < F.lit(m + k * s))
+        new_stats = stats_of(trimmed)
         if new_stats["n"] == n:
             break
         rounds += 1
