@@ -74,17 +74,22 @@ def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def bronze_columns(table: str, attributes: list[str]) -> list[tuple[str, str]]:
-    """(attribute, column) pairs for a kind: declared columns first, in their
-    order, then undeclared attributes by name."""
+def bronze_columns(table: str, attributes: list[str]) -> list[tuple[str | None, str]]:
+    """(attribute, column) pairs for a kind's bronze dataset.
+
+    Every declared column of the table comes first, in declared order, so a
+    bronze dataset always has its table's columns (null where no row carries
+    the attribute) and later steps can rely on them. Undeclared attributes
+    follow by name as strings. A declared column no row carries has no
+    attribute (``None``).
+    """
     names = snake_names(attributes)
     by_column = {c: a for a, c in names.items()}
-    declared = [c for c, _ in BRONZE_TYPES.get(table, [])]
-    ordered = [c for c in declared if c in by_column]
-    ordered += sorted(c for c in by_column if c not in declared)
     if "archive_id" in by_column:
         raise ValueError(f"{table}: an attribute maps to the reserved column archive_id")
-    return [(by_column[c], c) for c in ordered]
+    declared = [c for c, _ in BRONZE_TYPES.get(table, [])]
+    extra = sorted(c for c in by_column if c not in declared)
+    return [(by_column.get(c), c) for c in declared + extra]
 
 
 def load_kind(lines: DataFrame, good_files: DataFrame, table: str, attributes: list[str],
@@ -94,9 +99,10 @@ def load_kind(lines: DataFrame, good_files: DataFrame, table: str, attributes: l
     rows = lines.where((F.col("member") == member) & F.col("good_row"))
     rows = attach_small(rows, good_files.where(F.col("member") == member), FILE_KEY)
     pairs = bronze_columns(table, attributes)
-    parsed = parse_rows(rows, [a for a, _ in pairs])
+    parsed = parse_rows(rows, [a for a, _ in pairs if a is not None])
     typed = parsed.select(
-        *[F.col("_attrs")[a].try_cast(column_type(table, c)).alias(c) for a, c in pairs],
+        *[(F.col("_attrs")[a] if a is not None else F.lit(None))
+          .try_cast(column_type(table, c)).alias(c) for a, c in pairs],
         F.col("archive_name").alias("archive_id"),
     )
     write_sites(typed, bronze_path)
@@ -140,9 +146,7 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
         if resume and _manifest_covers(spark, manifest, kind_report):
             parts.append(kind_report)
             continue
-        attributes = attrs_by_member.get(member, [])
-        if attributes:
-            load_kind(lines, good_files, table, attributes, f"{root}/{table}")
+        load_kind(lines, good_files, table, attrs_by_member.get(member, []), f"{root}/{table}")
         write_sites(kind_report, manifest, partition="archive_name")
         parts.append(kind_report)
     if not parts:
@@ -225,5 +229,9 @@ def schema_drift_by_archive_job(spark, tables_dir):
 
 def read_bronze(spark: SparkSession, bronze_root: str, table: str,
                 schema: T.StructType | None = None) -> DataFrame:
-    """A bronze dataset across all sites, columns merged."""
-    return read_sites(spark, f"{bronze_root.rstrip('/')}/{table}", schema)
+    """A bronze dataset across all sites, columns merged; a dump table with no
+    data files reads as empty with its declared columns."""
+    from forumlake.schemas import bronze_schema
+
+    fallback = bronze_schema(table) if table in BRONZE_TYPES else None
+    return read_sites(spark, f"{bronze_root.rstrip('/')}/{table}", schema, fallback=fallback)

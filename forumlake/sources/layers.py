@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 PARTITION = "archive_id"
 
@@ -30,17 +31,24 @@ def append_sites(df: DataFrame, path: str, partition: str = PARTITION) -> None:
 
 
 def read_sites(spark: SparkSession, path: str, schema: T.StructType | None = None,
-               partition_type: T.DataType = T.StringType()) -> DataFrame:
+               partition_type: T.DataType = T.StringType(),
+               fallback: T.StructType | None = None) -> DataFrame:
     """Read a site-partitioned dataset with its sites' columns merged.
 
     Sites written at different times may differ in columns; a column missing
     at a site reads as null there. The site column is read with its declared
     type, never inferred, so a site name is never taken for a number. With
     ``schema`` the columns come back in that order and types; without it the
-    columns of all files are merged.
+    columns of all files are merged; when there are no data files to merge,
+    ``fallback`` gives the schema.
     """
     if schema is None:
-        schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+        try:
+            schema = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except AnalysisException:
+            if fallback is None:
+                raise
+            schema = fallback
     fields = [f for f in schema.fields if f.name != PARTITION]
     part = next((f for f in schema.fields if f.name == PARTITION), None)
     full = T.StructType(fields + [T.StructField(PARTITION, part.dataType if part else partition_type)])
