@@ -60,3 +60,14 @@ def bronze_schema(table: str) -> T.StructType:
 def column_type(table: str, column: str) -> T.DataType:
     """Declared type of a bronze column; undeclared columns are strings."""
     return dict(BRONZE_TYPES.get(table, [])).get(column, S)
+
+
+# Dump attributes whose CamelCase form is not the plain inverse of their column.
+_ATTRIBUTE_EXCEPTIONS = {"revision_guid": "RevisionGUID"}
+
+
+def dump_attribute(column: str) -> str:
+    """The dump attribute a declared bronze column comes from: post_type_id -> PostTypeId."""
+    if column in _ATTRIBUTE_EXCEPTIONS:
+        return _ATTRIBUTE_EXCEPTIONS[column]
+    return "".join(part[:1].upper() + part[1:] for part in column.split("_"))
