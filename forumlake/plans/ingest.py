@@ -10,22 +10,25 @@ The ingest runs in three steps over the dump lines:
    columns, rename them to snake_case, add ``archive_id`` and write a bronze
    dataset partitioned by site, replacing only the sites being loaded.
 
-After a kind is written, its per-file report goes to a manifest. A run with
-``resume=True`` skips kinds whose manifest already covers every file, so a
-run stopped at any point and started again ends as one uninterrupted run.
+After a kind's data commits, a marker naming its sites goes to the manifest
+folder. A run with ``resume=True`` skips kinds whose marker already covers
+every site of the run, so a run stopped at any point and started again ends
+as one uninterrupted run: a kind stopped before its marker is written is
+redone, and its partitions are replaced, not added to.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlake.functions.names import snake_case_column
-from forumlake.operators.small import attach_small
+from forumlake.operators.small import BROADCAST_MAX_ROWS, attach_small
 from forumlake.schemas import BRONZE_TYPES, column_type
 from forumlake.sources.dump import (
     FILE_KEY,
@@ -34,8 +37,8 @@ from forumlake.sources.dump import (
     parse_rows,
     snake_names,
 )
-from forumlake.sources.layers import path_exists, read_sites, write_sites
-from forumlake.tables import DUMP_TABLES, read_table, scratch_dir
+from forumlake.sources.layers import read_sites, read_text_file, write_sites, write_text_file
+from forumlake.tables import DUMP_TABLES, read_table, run_all, scratch_dir
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("archive_name", T.StringType()),
@@ -93,11 +96,18 @@ def bronze_columns(table: str, attributes: list[str]) -> list[tuple[str | None,
 
 
 def load_kind(lines: DataFrame, good_files: DataFrame, table: str, attributes: list[str],
-              bronze_path: str) -> None:
-    """Parse, type and write the bronze dataset of one file kind."""
+              bronze_path: str, broadcast_files: bool = True) -> None:
+    """Parse, type and write the bronze dataset of one file kind.
+
+    ``good_files`` is the table of well-formed files, built on the driver
+    from file metadata; it is broadcast when its size allows.
+    """
     member = f"{table}.xml"
     rows = lines.where((F.col("member") == member) & F.col("good_row"))
-    rows = attach_small(rows, good_files.where(F.col("member") == member), FILE_KEY)
+    good = good_files.where(F.col("member") == member)
+    if broadcast_files:
+        good = F.broadcast(good)
+    rows = rows.join(good, FILE_KEY)
     pairs = bronze_columns(table, attributes)
     parsed = parse_rows(rows, [a for a, _ in pairs if a is not None])
     typed = parsed.select(
@@ -113,9 +123,10 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
     """Ingest dump lines into one bronze dataset per file kind under ``bronze_root``.
 
     ``sites`` limits the run to those site names (other sites' partitions are
-    left as they are); ``kinds`` to those file kinds (``Posts``, ...).
-    Returns the per-file report: ``archive_name, table_name, status,
-    row_count, columns``.
+    left as they are); ``kinds`` to those file kinds (``Posts``, ...). The
+    kinds are written side by side; each kind's manifest entry is written
+    after its data commits. Returns the per-file report: ``archive_name,
+    table_name, status, row_count, columns``.
     """
     spark = dump_rows.sparkSession
     root = bronze_root.rstrip("/")
@@ -123,43 +134,54 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
         dump_rows = dump_rows.where(F.col("archive_name").isin(list(sites)))
     lines = stage_lines(dump_rows, f"{root}/_staging/run-{uuid.uuid4().hex[:12]}")
     files = dump_files(lines.select(*FILE_KEY, "line_no", "kind", "root_name", "good_row", "has_bom"))
+    # One row per file: metadata, small even for thousands of sites.
+    file_rows = files.collect()
+    files = spark.createDataFrame(file_rows, files.schema)
     report = file_report(lines, files).persist()
-    good_files = files.where("well_formed").select(*FILE_KEY)
+    good_keys = [(r.archive_name, r.member) for r in file_rows if r.well_formed]
+    good_files = spark.createDataFrame(good_keys, "archive_name string, member string")
+    small = len(good_keys) <= BROADCAST_MAX_ROWS
+    sites_of: dict[str, list[str]] = {}
+    for r in file_rows:
+        sites_of.setdefault(r.table_name, []).append(r.archive_name)
 
-    present = {r.member for r in files.select("member").distinct().collect()}
     attrs_by_member: dict[str, list[str]] = {}
     for r in (lines.where("good_row").select("member", F.explode("attributes").alias("a"))
               .distinct().collect()):
         attrs_by_member.setdefault(r.member, []).append(r.a)
 
-    wanted = [t for t in (kinds or DUMP_TABLES)]
-    extra = sorted(m[: m.index(".")] if "." in m else m for m in present)
-    wanted += [t for t in extra if t not in wanted and kinds is None]
-
-    parts = []
-    for table in wanted:
-        member = f"{table}.xml"
-        if member not in present:
-            continue
-        kind_report = report.where(F.col("table_name") == table)
-        manifest = f"{root}/_manifest/{table}"
-        if resume and _manifest_covers(spark, manifest, kind_report):
-            parts.append(kind_report)
-            continue
-        load_kind(lines, good_files, table, attrs_by_member.get(member, []), f"{root}/{table}")
-        write_sites(kind_report, manifest, partition="archive_name")
-        parts.append(kind_report)
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return reduce(DataFrame.unionByName, parts).select(*REPORT_SCHEMA.fieldNames())
-
-
-def _manifest_covers(spark: SparkSession, manifest: str, kind_report: DataFrame) -> bool:
-    """Whether a kind's manifest already holds every file of this run."""
-    if not path_exists(spark, manifest):
-        return False
-    done = spark.read.schema(REPORT_SCHEMA).parquet(manifest).select("archive_name")
-    return kind_report.select("archive_name").join(done, "archive_name", "left_anti").isEmpty()
+    wanted = list(kinds or DUMP_TABLES)
+    if kinds is None:
+        wanted += sorted(t for t in sites_of if t not in wanted)
+    wanted = [t for t in wanted if t in sites_of]
+
+    def load(table: str) -> None:
+        marker = f"{root}/_manifest/{table}.done"
+        if resume and _marker_covers(spark, marker, sites_of[table]):
+            return
+        load_kind(lines, good_files, table, attrs_by_member.get(f"{table}.xml", []),
+                  f"{root}/{table}", broadcast_files=small)
+        _write_marker(spark, marker, sites_of[table])
+
+    run_all([partial(load, t) for t in wanted])
+    out = report.where(F.col("table_name").isin(wanted))
+    return out.select(*REPORT_SCHEMA.fieldNames())
+
+
+def _write_marker(spark: SparkSession, marker: str, sites: list[str]) -> None:
+    """Record that a kind is loaded for these sites, adding to earlier runs' sites."""
+    done = set(_marker_sites(spark, marker)) | set(sites)
+    write_text_file(spark, marker, json.dumps(sorted(done)))
+
+
+def _marker_sites(spark: SparkSession, marker: str) -> list[str]:
+    text = read_text_file(spark, marker)
+    return json.loads(text) if text else []
+
+
+def _marker_covers(spark: SparkSession, marker: str, sites: list[str]) -> bool:
+    """Whether a kind's marker already lists every site of this run."""
+    return set(sites) <= set(_marker_sites(spark, marker))
 
 
 def quarantine_malformed_dump_files(dump_rows: DataFrame, quarantine_path: str) -> DataFrame:

@@ -8,13 +8,15 @@ replacing only the sites present.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.operators.transform import TransformChain
 from forumlake.schemas import SILVER_DROPS
 from forumlake.sources.layers import read_sites, write_sites
-from forumlake.tables import read_table, scratch_dir
+from forumlake.tables import read_table, run_all, scratch_dir
 
 
 def drop_chain(table: str) -> TransformChain:
@@ -58,12 +60,14 @@ def refine_folder(spark: SparkSession, bronze_root: str, silver_root: str,
     columns`` (sorted, ``archive_id`` included).
     """
     names = [table] if table else list_datasets(spark, bronze_root)
-    rows = []
-    for name in names:
+
+    def one(name: str) -> tuple:
         chain = (chains or {}).get(name) or drop_chain(name)
         silver = refine(read_bronze(spark, bronze_root, name), chain,
                         f"{silver_root.rstrip('/')}/{name}")
-        rows.append((name, silver.count(), sorted(silver.columns)))
+        return (name, silver.count(), sorted(silver.columns))
+
+    rows = run_all([partial(one, n) for n in names])
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns array<string>")
 
 

@@ -9,7 +9,7 @@ not idempotent: loading the same silver data twice doubles it.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from forumlake.operators.small import attach_small
 from forumlake.plans.refine import drop_chain, silver_from_tables
 from forumlake.sources.layers import read_sites
-from forumlake.tables import DUMP_TABLES, read_table, scratch_dir
+from forumlake.tables import DUMP_TABLES, read_table, run_all, scratch_dir
 
 
 def check_unique_names(archives: DataFrame) -> None:
@@ -64,10 +64,11 @@ def load_warehouse(silver: dict[str, DataFrame], archives: DataFrame,
     """
     check_unique_names(archives)
     spark = archives.sparkSession
+    keys = archives.select("archive_id", "archive_name").persist()
+    run_all([partial(lambda n: append_table(lookup_archive_key(silver[n], keys), warehouse_root,
+                                            n.lower()), name) for name in sorted(silver)])
+    keys.unpersist()
     parts = []
-    for name in sorted(silver):
-        table = name.lower()
-        append_table(lookup_archive_key(silver[name], archives), warehouse_root, table)
     for name in sorted(silver):
         table = name.lower()
         parts.append(

@@ -55,3 +55,20 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder path under the shared folder for one run."""
     return f"{shared_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_all(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark jobs at the same time and return their results in order.
+
+    Each task is a function of no arguments that submits its own jobs. Spark
+    schedules jobs from several threads side by side, so a small table's
+    write need not wait for a large one's. The first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
