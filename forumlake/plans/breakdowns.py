@@ -202,13 +202,19 @@ def approx_first_answer_latency_quantiles(posts: DataFrame,
 def approx_distinct_answerers_by_archive(posts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Per site, the exact number of answers and an estimate of how many
     distinct users wrote them (a HyperLogLog++ sketch, ``rsd`` relative
-    standard deviation)."""
-    return (
-        posts.where(F.col("post_type_id") == P.ANSWER)
-        .groupBy("archive_id")
-        .agg(F.count_distinct("id").alias("answers"),
-             F.approx_count_distinct("owner_user_id", rsd).cast("double").alias("answerers"))
+    standard deviation).
+
+    The exact count and the sketch are two aggregates per site, joined on
+    the site: computed together, Spark would keep a sketch per answer id.
+    """
+    answers = posts.where(F.col("post_type_id") == P.ANSWER)
+    exact = answers.select("archive_id", "id").distinct().groupBy("archive_id").agg(
+        F.count(F.lit(1)).alias("answers")
+    )
+    sketch = answers.groupBy("archive_id").agg(
+        F.approx_count_distinct("owner_user_id", rsd).cast("double").alias("answerers")
     )
+    return exact.join(sketch, "archive_id").select("archive_id", "answers", "answerers")
 
 
 def iterative_trimmed_latency(posts: DataFrame, k: float = TRIM_K) -> DataFrame:
