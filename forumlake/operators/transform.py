@@ -69,3 +69,14 @@ class TransformChain:
 
     def apply(self, df: DataFrame) -> DataFrame:
         return reduce(lambda acc, step: step[1](acc), self._steps, df)
+
+
+def union_sites(frames: list[DataFrame]) -> DataFrame:
+    """Stack the tables of several sites by column name; a column one site
+    lacks is null in its rows."""
+    if not frames:
+        raise ValueError("nothing to union")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
