@@ -75,18 +75,20 @@ def parquet_round_trip(posts: DataFrame, path: str) -> DataFrame:
 
 
 def union_archives(posts: DataFrame) -> DataFrame:
-    """Each site's posts with the columns that site actually fills, stacked by
-    column name: a column a site leaves empty comes back as null there."""
-    sites = [r.archive_id for r in posts.select("archive_id").distinct().collect()]
+    """Each site's posts with only the columns that site fills, stacked by
+    column name: a column a site leaves empty comes back as null there.
+
+    Which columns each site fills is one aggregate with a row per site.
+    """
+    data_cols = [c for c in posts.columns if c != "archive_id"]
+    filled = posts.groupBy("archive_id").agg(
+        *[F.max(F.col(c).isNotNull()).alias(c) for c in data_cols]
+    ).collect()
     frames = []
-    for site in sorted(s for s in sites if s is not None):
-        part = posts.where(F.col("archive_id") == site)
-        filled = part.select(*[F.max(F.col(c).isNotNull().cast("int")).alias(c)
-                               for c in part.columns]).first()
-        frames.append(part.select(*[c for c in part.columns if filled[c] or c == "archive_id"]))
-    frames.append(posts.where(F.col("archive_id").isNull()))
-    out = union_sites(frames)
-    return out.select(*posts.columns)
+    for row in sorted(filled, key=lambda r: (r.archive_id is None, r.archive_id or "")):
+        site = posts.where(F.col("archive_id").eqNullSafe(F.lit(row.archive_id)))
+        frames.append(site.select(*[c for c in data_cols if row[c]], "archive_id"))
+    return union_sites(frames).select(*posts.columns)
 
 
 # ---------------------------------------------------------------- jobs
