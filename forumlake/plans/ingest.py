@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from forumlake.functions.names import snake_case_column
 from forumlake.operators.small import BROADCAST_MAX_ROWS, attach_small
-from forumlake.schemas import BRONZE_TYPES, column_type
+from forumlake.schemas import BRONZE_TYPES, bronze_schema, column_type
 from forumlake.sources.dump import (
     FILE_KEY,
     classify_lines,
@@ -253,7 +253,5 @@ def read_bronze(spark: SparkSession, bronze_root: str, table: str,
                 schema: T.StructType | None = None) -> DataFrame:
     """A bronze dataset across all sites, columns merged; a dump table with no
     data files reads as empty with its declared columns."""
-    from forumlake.schemas import bronze_schema
-
     fallback = bronze_schema(table) if table in BRONZE_TYPES else None
     return read_sites(spark, f"{bronze_root.rstrip('/')}/{table}", schema, fallback=fallback)

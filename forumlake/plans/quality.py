@@ -16,12 +16,8 @@ from pyspark.sql import functions as F
 from forumlake.operators import posts as P
 from forumlake.operators.dedupe import drop_exact_copies, merge_latest
 from forumlake.operators.rows import row_fingerprint
-from forumlake.tables import read_table, scratch_dir
+from forumlake.tables import WAREHOUSE_TABLES, read_table, scratch_dir
 
-# Warehouse table names of the eight dump tables.
-WAREHOUSE_TABLES = [
-    "posts", "users", "comments", "votes", "badges", "posthistory", "postlinks", "tags",
-]
 
 # Columns that refer to a post or a user, matched within the same site:
 # (table, column, target table).

@@ -11,12 +11,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlake.operators.transform import TransformChain
+from forumlake.plans.ingest import ingest_dumps_to_bronze, read_bronze
 from forumlake.schemas import SILVER_DROPS
 from forumlake.sources.layers import read_sites, write_sites
-from forumlake.tables import read_table, run_all, scratch_dir
+from forumlake.tables import DUMP_TABLES, WAREHOUSE_TABLES, read_table, run_all, scratch_dir
 
 
 def drop_chain(table: str) -> TransformChain:
@@ -44,12 +44,6 @@ def list_datasets(spark: SparkSession, folder: str) -> list[str]:
     return sorted(names)
 
 
-def read_bronze(spark: SparkSession, bronze_root: str, name: str) -> DataFrame:
-    from forumlake.plans.ingest import read_bronze as read
-
-    return read(spark, bronze_root, name)
-
-
 def refine_folder(spark: SparkSession, bronze_root: str, silver_root: str,
                   chains: dict[str, TransformChain] | None = None,
                   table: str | None = None) -> DataFrame:
@@ -112,8 +106,6 @@ def refine_tags_to_silver_job(spark, tables_dir):
 
 def refine_folder_to_silver_job(spark, tables_dir):
     """Ingest the dump files to bronze, then refine the whole bronze folder."""
-    from forumlake.plans.ingest import ingest_dumps_to_bronze
-
     bronze = scratch_dir(spark, "bronze")
     ingest_dumps_to_bronze(read_table(spark, tables_dir, "dump_rows"), bronze).count()
     return refine_folder(spark, bronze, scratch_dir(spark, "silver"))
@@ -121,15 +113,8 @@ def refine_folder_to_silver_job(spark, tables_dir):
 
 def silver_from_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The given tables as silver: each without its drop list (no write)."""
-    from forumlake.plans.quality import WAREHOUSE_TABLES
-    from forumlake.tables import DUMP_TABLES
-
     by_lower = {t.lower(): t for t in DUMP_TABLES}
     return {
         name: drop_chain(by_lower[name]).apply(read_table(spark, tables_dir, name))
         for name in WAREHOUSE_TABLES
     }
-
-
-def select_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    return df.select(*[F.col(f"`{c}`") for c in names])

@@ -14,10 +14,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql import types as T
+
 from forumlake.operators.small import attach_small
-from forumlake.plans.refine import drop_chain, silver_from_tables
-from forumlake.sources.layers import read_sites
-from forumlake.tables import DUMP_TABLES, read_table, run_all, scratch_dir
+from forumlake.plans.ingest import ingest_dumps_to_bronze
+from forumlake.plans.refine import drop_chain, list_datasets, refine_folder, silver_from_tables
+from forumlake.schemas import BRONZE_TYPES, SILVER_DROPS, bronze_schema
+from forumlake.sources.layers import read_sites, write_sites
+from forumlake.tables import read_table, run_all, scratch_dir
 
 
 def check_unique_names(archives: DataFrame) -> None:
@@ -82,11 +86,6 @@ def load_warehouse(silver: dict[str, DataFrame], archives: DataFrame,
 def load_silver_folder(spark: SparkSession, silver_root: str, archives: DataFrame,
                        warehouse_root: str) -> DataFrame:
     """Load every silver dataset of a folder, all sites of a table in one append."""
-    from forumlake.plans.refine import list_datasets
-
-    from forumlake.schemas import BRONZE_TYPES, SILVER_DROPS, bronze_schema
-    from pyspark.sql import types as T
-
     silver = {}
     for name in list_datasets(spark, silver_root):
         fallback = None
@@ -131,9 +130,6 @@ def run_dump_etl(dump_rows: DataFrame, archives: DataFrame, root: str) -> DataFr
 
     Returns the warehouse rows per ``(table_name, archive_id)``.
     """
-    from forumlake.plans.ingest import ingest_dumps_to_bronze
-    from forumlake.plans.refine import refine_folder
-
     spark = dump_rows.sparkSession
     check_unique_names(archives)
     bronze, silver, warehouse = (f"{root.rstrip('/')}/{layer}" for layer in
@@ -151,8 +147,6 @@ def run_dump_etl_job(spark, tables_dir):
 def overwrite_archive_partition(posts: DataFrame, path: str, site: str) -> DataFrame:
     """Write posts partitioned by site, then rewrite one site's partition with
     only its questions; other sites stay as written. Returns the dataset."""
-    from forumlake.sources.layers import write_sites
-
     write_sites(posts, path)
     write_sites(posts.where((F.col("archive_id") == site) & (F.col("post_type_id") == 1)), path)
     return read_sites(posts.sparkSession, path, posts.schema)
@@ -164,7 +158,3 @@ def overwrite_archive_partition_job(spark, tables_dir, site: str | None = None):
         site = (posts.groupBy("archive_id").count().orderBy(F.desc("count"), "archive_id")
                 .first()["archive_id"])
     return overwrite_archive_partition(posts, scratch_dir(spark, "posts-by-site"), site)
-
-
-def dump_table_names() -> list[str]:
-    return [t.lower() for t in DUMP_TABLES]

@@ -25,6 +25,9 @@ DUMP_TABLES = [
     "Votes",
 ]
 
+# Warehouse table names: the dump tables' file stems in lower case.
+WAREHOUSE_TABLES = [t.lower() for t in DUMP_TABLES]
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of a folder of Parquet datasets, e.g. ``posts``."""
