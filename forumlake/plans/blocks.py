@@ -78,16 +78,24 @@ def union_archives(posts: DataFrame) -> DataFrame:
     """Each site's posts with only the columns that site fills, stacked by
     column name: a column a site leaves empty comes back as null there.
 
-    Which columns each site fills is one aggregate with a row per site.
+    Which columns each site fills is one aggregate with a row per site;
+    sites that fill the same columns share one branch of the union.
     """
     data_cols = [c for c in posts.columns if c != "archive_id"]
     filled = posts.groupBy("archive_id").agg(
         *[F.max(F.col(c).isNotNull()).alias(c) for c in data_cols]
     ).collect()
+    by_columns: dict[tuple, list] = {}
+    for row in filled:
+        cols = tuple(c for c in data_cols if row[c])
+        by_columns.setdefault(cols, []).append(row.archive_id)
     frames = []
-    for row in sorted(filled, key=lambda r: (r.archive_id is None, r.archive_id or "")):
-        site = posts.where(F.col("archive_id").eqNullSafe(F.lit(row.archive_id)))
-        frames.append(site.select(*[c for c in data_cols if row[c]], "archive_id"))
+    for cols, sites in sorted(by_columns.items()):
+        named = [s for s in sites if s is not None]
+        cond = F.col("archive_id").isin(named) if named else F.lit(False)
+        if None in sites:
+            cond = cond | F.col("archive_id").isNull()
+        frames.append(posts.where(cond).select(*cols, "archive_id"))
     return union_sites(frames).select(*posts.columns)
 
 

@@ -60,7 +60,8 @@ def first_answer_latency_by_year(posts: DataFrame) -> DataFrame:
 def first_answer_latency_trimmed_by_archive(posts: DataFrame, k: float = TRIM_K) -> DataFrame:
     """First-answer latency per site after cutting waits at the site's own
     mean + k sample deviations; ``questions`` counts the kept waits."""
-    waits = question_waits(posts).select("archive_id", "wait")
+    shared_dir(posts.sparkSession)
+    waits = question_waits(posts).select("archive_id", "wait").checkpoint(eager=True)
     kept = trim_upper_by(waits, "wait", k, ["archive_id"])
     return summarise(kept, "wait", by=["archive_id"], count_as="questions")
 

@@ -27,7 +27,7 @@ from forumlake.functions.dates import (
 from forumlake.functions.numeric import flag, rounded_percentage
 from forumlake.operators import posts as P
 from forumlake.operators.stats import summarise, trim_upper
-from forumlake.tables import read_table
+from forumlake.tables import read_table, shared_dir
 
 # The as-written trimmed report cuts waits at a fixed mean + 2 deviations,
 # with a mean of 70 days and a deviation of 242 days taken from an earlier run.
@@ -136,8 +136,13 @@ def first_answer_latency(posts: DataFrame) -> DataFrame:
 
 def first_answer_latency_trimmed(posts: DataFrame, k: float = TRIM_K) -> DataFrame:
     """``first_answer_latency`` over waits strictly below mean + k sample
-    deviations of all waits; all stay when the deviation is null or zero."""
-    waits = question_waits(posts).select("wait")
+    deviations of all waits; all stay when the deviation is null or zero.
+
+    The waits (one row per question) are checkpointed, so the statistics and
+    the trimmed summary read them instead of joining posts twice.
+    """
+    shared_dir(posts.sparkSession)
+    waits = question_waits(posts).select("wait").checkpoint(eager=True)
     return summarise(trim_upper(waits, "wait", k), "wait")
 
 
