@@ -50,8 +50,9 @@ REPORT_SCHEMA = T.StructType([
 
 
 def stage_lines(dump_rows: DataFrame, staging_path: str) -> DataFrame:
-    """Classify every dump line once, write it partitioned by file kind, read it back."""
-    classify_lines(dump_rows).write.mode("overwrite").partitionBy("member").parquet(staging_path)
+    """Classify every dump line once, write it partitioned by file kind to a new
+    folder ``staging_path``, read it back."""
+    classify_lines(dump_rows).write.mode("errorifexists").partitionBy("member").parquet(staging_path)
     spark = dump_rows.sparkSession
     return spark.read.parquet(staging_path)
 
@@ -188,15 +189,15 @@ def quarantine_malformed_dump_files(dump_rows: DataFrame, quarantine_path: str)
     """Files that are not well-formed XML, with the lines that break them.
 
     The rejected files' lines are written to ``quarantine_path`` (partitioned
-    by site) so they can be inspected and repaired; nothing is loaded from
-    them. Returns ``archive_name, member, bad_lines, first_bad_line_no``.
+    by site, replacing only those sites' earlier quarantine) so they can be
+    inspected and repaired; nothing is loaded from them. Returns ``archive_name, member, bad_lines, first_bad_line_no``.
     """
     lines = classify_lines(dump_rows)
     files = dump_files(lines)
     rejected = files.where(~F.col("well_formed")).select(*FILE_KEY, "bad_lines", "first_bad_line_no")
     rejected_lines = attach_small(dump_rows, rejected.select(*FILE_KEY), FILE_KEY)
-    rejected_lines.select("archive_name", "member", "line_no", "line").write.mode("overwrite") \
-        .partitionBy("archive_name").parquet(quarantine_path)
+    write_sites(rejected_lines.select("archive_name", "member", "line_no", "line"),
+                quarantine_path, partition="archive_name")
     return rejected
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from forumlake.operators import posts as P
 from forumlake.operators.dedupe import drop_exact_copies, merge_latest
 from forumlake.operators.rows import row_fingerprint
+from forumlake.sources.layers import read_sites, write_sites
 from forumlake.tables import WAREHOUSE_TABLES, read_table, scratch_dir
 
 
@@ -232,8 +233,8 @@ def upsert_newer_dump_posts_job(spark, tables_dir):
     current = spark.createDataFrame([], posts.schema)
     merged = upsert_newer_dump_posts(current, posts)
     path = scratch_dir(spark, "posts-current")
-    merged.write.mode("overwrite").partitionBy("archive_id").parquet(path)
-    return spark.read.parquet(path).select(*posts.columns)
+    write_sites(merged, path)
+    return read_sites(spark, path, posts.schema)
 
 
 def orphan_answers_job(spark, tables_dir):

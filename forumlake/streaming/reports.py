@@ -3,8 +3,9 @@
 Rows may arrive in any order and at any delay, copies included; an answer
 may come before its question or years after it. Nothing is dropped as late:
 the state holds one small row per site or per question, and each trigger
-rewrites the result table from the state, so a replayed trigger after a
-restart writes the same result again instead of counting twice.
+writes the whole result from the state into a batch folder of its own, so a
+replayed trigger after a restart writes the same result again instead of
+counting twice, and readers never see a half-written result.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ from forumlake.functions.dates import day_boundaries
 from forumlake.operators.posts import ANSWER, QUESTION
 from forumlake.operators.stats import summarise
 from forumlake.plans.reports import share_columns, share_percentages
-from forumlake.streaming.runner import read_result, read_stream, run_available, schema_of
+from forumlake.streaming.runner import (
+    batch_writer,
+    read_result,
+    read_stream,
+    run_available,
+    schema_of,
+)
 from forumlake.tables import scratch_dir
 
 SHARE_SCHEMA = T.StructType([
@@ -38,25 +45,18 @@ LATENCY_SCHEMA = T.StructType([
 ])
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def stream_answered_share_by_archive(spark: SparkSession, source: str, result_path: str,
                                      checkpoint: str, schema: T.StructType | None = None):
     """Start the per-site answered-share report over posts arriving at ``source``.
 
     The running sums per site are the query's state; each trigger writes the
-    full per-site result to ``result_path``. Returns the started query.
+    full per-site result to a new batch folder under ``result_path``
+    (``read_result`` gives the newest). Returns the started query.
     """
     posts = read_stream(spark, source, schema or schema_of(spark, source))
     sums = posts.where(F.col("post_type_id") == QUESTION).groupBy("archive_id").agg(*share_columns())
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        share_percentages(batch, ["archive_id"]).write.mode("overwrite").parquet(result_path)
-
+    write = batch_writer(result_path, lambda batch: share_percentages(batch, ["archive_id"]))
     return (sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
 
@@ -97,9 +97,7 @@ def stream_first_answer_latency_by_archive(spark: SparkSession, source: str, res
     """
     posts = read_stream(spark, source, schema or schema_of(spark, source))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        latency_from_state(batch).write.mode("overwrite").parquet(result_path)
-
+    write = batch_writer(result_path, latency_from_state)
     return (question_state(posts).writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint).foreachBatch(write)
             .trigger(availableNow=True).start())

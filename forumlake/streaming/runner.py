@@ -41,8 +41,38 @@ def run_available(query: StreamingQuery) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def batch_writer(result_path: str, finish):
+    """A ``foreachBatch`` function writing ``finish(batch)`` to its own folder
+    per trigger, ``batch_id=<n>``; a trigger replayed after a restart writes
+    the same folder again."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{result_path}/batch_id={batch_id:020d}")
+    return write
+
+
+def latest_batch(spark: SparkSession, result_path: str) -> str | None:
+    """The newest complete batch folder of a result table written by ``batch_writer``."""
+    if not path_exists(spark, result_path):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(result_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(name)
+    return f"{result_path}/{max(done)}" if done else None
+
+
 def read_result(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The current result table of a query (empty with ``schema`` before the first batch)."""
+    """The current result of a query: the newest batch of a per-trigger result
+    table, or the rows of an append sink (empty with ``schema`` before the
+    first batch)."""
+    latest = latest_batch(spark, path)
+    if latest is not None:
+        return spark.read.schema(schema).parquet(latest)
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)

@@ -113,3 +113,49 @@ def test_stream_ingest_with_restart(spark, request, which, tmp_path):
     assert same(got.select(*want.columns), want)
     bad = read_result(spark, quarantine, SI.QUARANTINE_SCHEMA)
     assert bad.count() == lines.where("NOT good_row").count()
+
+
+def test_stream_ingest_matches_python_parser(spark, sf01, tmp_path):
+    import datetime as dt
+    import xml.etree.ElementTree as ET
+
+    from forumlake.functions.names import snake_case
+    from forumlake.schemas import BRONZE_TYPES, bronze_schema
+    from tests.test_dump import good_row_line, load_lines
+
+    types = {c: repr(t) for c, t in BRONZE_TYPES["Posts"]}
+
+    def typed(v, t):
+        if t in ("LongType()", "IntegerType()"):
+            return int(v)
+        if t == "TimestampNTZType()":
+            return dt.datetime.fromisoformat(v)
+        return v
+
+    want, bad = [], 0
+    for (site, member), lines in load_lines(sf01).items():
+        if member != "Posts.xml":
+            continue
+        for i, (_, line) in enumerate(lines):
+            text = line.rstrip("\r")
+            text = text[1:] if i == 0 and text.startswith("﻿") else text
+            if not text.lstrip(" \t").startswith("<row"):
+                continue
+            if not good_row_line(text):
+                bad += 1
+                continue
+            rec = dict.fromkeys(types)
+            for a, v in ET.fromstring(text.strip()).attrib.items():
+                rec[snake_case(a)] = typed(v, types[snake_case(a)])
+            rec["archive_id"] = site
+            want.append(rec)
+    dump = read_table(spark, sf01, "dump_rows")
+    root = tmp_path
+    for q in SI.stream_ingest_posts(spark, sf01 + "/dump_rows.parquet", str(root / "b"),
+                                    str(root / "q"), str(root / "ck"), dump.schema):
+        run_available(q)
+    got = [r.asDict() for r in read_result(spark, str(root / "b"), bronze_schema("Posts"))
+           .select(*bronze_schema("Posts").fieldNames()).collect()]
+    key = lambda r: (r["archive_id"], r["id"], str(r["last_activity_date"]), r["score"] or 0)
+    assert sorted(got, key=key) == sorted(want, key=key)
+    assert read_result(spark, str(root / "q"), SI.QUARANTINE_SCHEMA).count() == bad
