@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from forumlake.functions.names import snake_case_column
 from forumlake.operators.small import BROADCAST_MAX_ROWS, attach_small
 from forumlake.schemas import BRONZE_TYPES, bronze_schema, column_type
+from forumlake.sources.archives import archive_lines, archive_name_of
 from forumlake.sources.dump import (
     FILE_KEY,
     classify_lines,
@@ -256,3 +257,10 @@ def read_bronze(spark: SparkSession, bronze_root: str, table: str,
     data files reads as empty with its declared columns."""
     fallback = bronze_schema(table) if table in BRONZE_TYPES else None
     return read_sites(spark, f"{bronze_root.rstrip('/')}/{table}", schema, fallback=fallback)
+
+
+def ingest_archive(spark: SparkSession, archive_path: str, bronze_root: str) -> DataFrame:
+    """Ingest one site's dump archive into bronze, replacing only that site's
+    partitions; the site is the archive's file name up to its first dot."""
+    lines = archive_lines(spark, archive_path)
+    return ingest_dumps_to_bronze(lines, bronze_root, sites=[archive_name_of(archive_path)])

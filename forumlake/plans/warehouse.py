@@ -20,6 +20,7 @@ from forumlake.operators.small import attach_small
 from forumlake.plans.ingest import ingest_dumps_to_bronze
 from forumlake.plans.refine import drop_chain, list_datasets, refine_folder, silver_from_tables
 from forumlake.schemas import BRONZE_TYPES, SILVER_DROPS, bronze_schema
+from forumlake.sources.archives import archive_lines
 from forumlake.sources.layers import read_sites, write_sites
 from forumlake.tables import read_table, run_all, scratch_dir
 
@@ -158,3 +159,11 @@ def overwrite_archive_partition_job(spark, tables_dir, site: str | None = None):
         site = (posts.groupBy("archive_id").count().orderBy(F.desc("count"), "archive_id")
                 .first()["archive_id"])
     return overwrite_archive_partition(posts, scratch_dir(spark, "posts-by-site"), site)
+
+
+def run_archives_etl(spark: SparkSession, archive_paths: str | list[str], archives: DataFrame,
+                     root: str) -> DataFrame:
+    """The whole run starting from dump archives (``.zip``, ``.tar*``, ``.7z``):
+    unpack on the executors, then bronze, silver and warehouse under ``root``.
+    Returns the warehouse rows per ``(table_name, archive_id)``."""
+    return run_dump_etl(archive_lines(spark, archive_paths), archives, root)

@@ -44,3 +44,32 @@ def test_zip_and_tar_round_trip(spark, sf01, tmp_path):
     assert {k: [l for _, l in sorted(v)] for k, v in by_file.items()} == files
     report = ingest_dumps_to_bronze(got, str(tmp_path / "bronze")).collect()
     assert {(r.archive_name, r.table_name + ".xml") for r in report} == set(files)
+
+
+def test_whole_run_from_archives(spark, sf01, tmp_path):
+    from forumlake.plans.ingest import ingest_archive
+    from forumlake.plans.warehouse import run_archives_etl
+    from forumlake.tables import read_table
+
+    sites = ["cindertalk", "emberhub"]
+    files = _files(sf01, sites)
+    paths = []
+    for site in sites:
+        path = tmp_path / f"{site}.dump.zip"
+        with zipfile.ZipFile(path, "w") as z:
+            for (s, member), lines in files.items():
+                if s == site:
+                    z.writestr(member, "\n".join(lines) + "\n")
+        paths.append(str(path))
+    one = {r.table_name: r for r in ingest_archive(spark, paths[0], str(tmp_path / "b")).collect()}
+    assert set(one) == {m[:-4] for s, m in files if s == sites[0]}
+    etl = run_archives_etl(spark, paths, read_table(spark, sf01, "archives"), str(tmp_path / "etl"))
+    dump = read_table(spark, sf01, "dump_rows").where(f"archive_name IN ('{sites[0]}', '{sites[1]}')")
+    report = ingest_dumps_to_bronze(dump, str(tmp_path / "direct")).collect()
+    loaded = {}
+    for r in report:
+        loaded[r.table_name.lower()] = loaded.get(r.table_name.lower(), 0) + r.row_count
+    got = {}
+    for r in etl.collect():
+        got[r.table_name] = got.get(r.table_name, 0) + r.rows
+    assert got == {t: n for t, n in loaded.items() if n}
