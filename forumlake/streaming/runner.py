@@ -50,8 +50,9 @@ def batch_writer(result_path: str, finish):
     return write
 
 
-def latest_batch(spark: SparkSession, result_path: str) -> str | None:
-    """The newest complete batch folder of a result table written by ``batch_writer``."""
+def latest_batch(spark: SparkSession, result_path: str, before: int | None = None) -> str | None:
+    """The newest complete batch folder of a table written per trigger, or the
+    newest one older than batch ``before``."""
     if not path_exists(spark, result_path):
         return None
     jvm = spark.sparkContext._jvm
@@ -61,6 +62,8 @@ def latest_batch(spark: SparkSession, result_path: str) -> str | None:
     for status in fs.listStatus(path):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("batch_id="):
+            if before is not None and int(name[len("batch_id="):]) >= before:
+                continue
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 done.append(name)
     return f"{result_path}/{max(done)}" if done else None

@@ -159,3 +159,27 @@ def test_stream_ingest_matches_python_parser(spark, sf01, tmp_path):
     key = lambda r: (r["archive_id"], r["id"], str(r["last_activity_date"]), r["score"] or 0)
     assert sorted(got, key=key) == sorted(want, key=key)
     assert read_result(spark, str(root / "q"), SI.QUARANTINE_SCHEMA).count() == bad
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd_dir"])
+def test_first_answer_latency_stream_retracts_changed_waits(spark, request, which, tmp_path):
+    tables_dir = request.getfixturevalue(which)
+    posts = read_table(spark, tables_dir, "posts")
+    landing, result, ck = _landing(tmp_path), str(tmp_path / "result"), str(tmp_path / "ck")
+    # latest rows first: answers that come later are earlier, so waits shrink
+    late_first = F.col("creation_date") >= F.lit("2018-01-01").cast("timestamp_ntz")
+    for i, part in enumerate([posts.where(late_first), *arrivals(posts.where(~late_first), 2)]):
+        land(part, landing, i)
+        run_available(SR.stream_first_answer_latency_by_archive(spark, landing, result, ck, posts.schema))
+    run_available(SR.stream_first_answer_latency_by_archive(spark, landing, result, ck, posts.schema))
+    got = {r.archive_id: r for r in read_result(spark, result, SR.LATENCY_SCHEMA).collect()}
+    want = {r.archive_id: r for r in B.first_answer_latency_by_archive(posts).collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        assert (g.questions, g.maximum_time_days) == (w.questions, w.maximum_time_days)
+        assert g.mean_time_days == pytest.approx(w.mean_time_days)
+        if w.standard_deviation_days is None:
+            assert g.standard_deviation_days is None
+        else:
+            assert g.standard_deviation_days == pytest.approx(w.standard_deviation_days, rel=1e-9)
