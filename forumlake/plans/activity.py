@@ -9,6 +9,7 @@ from forumlake.functions.tags import tag_names
 from forumlake.operators import posts as P
 from forumlake.operators.dedupe import latest_per_key
 from forumlake.operators.stats import summarise
+from forumlake.operators.topk import top_k_per_group
 from forumlake.plans.quality import VERSION_ORDER
 from forumlake.plans.reports import question_waits
 from forumlake.tables import read_table
@@ -89,6 +90,37 @@ def score_vote_agreement_by_archive(posts: DataFrame, votes: DataFrame) -> DataF
     )
 
 
+TOP_ANSWERERS = 10
+
+
+def top_answerers_by_archive(posts: DataFrame, k: int = TOP_ANSWERERS) -> DataFrame:
+    """Per site, the ``k`` users with the most answers (distinct answer ids),
+    with how many of them their question accepted; ties go to the smaller
+    user id. Deleted users (no owner) are not ranked."""
+    answers = (
+        posts.where((F.col("post_type_id") == P.ANSWER) & F.col("owner_user_id").isNotNull())
+        .select("archive_id", "id", "owner_user_id", "parent_id").distinct()
+    )
+    accepted = (
+        posts.where((F.col("post_type_id") == P.QUESTION) & F.col("accepted_answer_id").isNotNull())
+        .select("archive_id", F.col("id").alias("parent_id"), F.col("accepted_answer_id").alias("id"))
+        .distinct().withColumn("_accepted", F.lit(1))
+    )
+    per_user = (
+        answers.join(accepted, ["archive_id", "parent_id", "id"], "left")
+        .groupBy("archive_id", "owner_user_id", "id")
+        .agg(F.max("_accepted").alias("_accepted"))
+        .groupBy("archive_id", "owner_user_id")
+        .agg(F.count(F.lit(1)).alias("answers"), F.count("_accepted").alias("accepted"))
+    )
+    ranked = top_k_per_group(
+        per_user, ["archive_id"], [F.desc("answers"), F.asc("owner_user_id")], k,
+        spread=["owner_user_id"],
+    )
+    return ranked.select("archive_id", F.col("rank").cast("int"), "owner_user_id",
+                         "answers", "accepted")
+
+
 # ---------------------------------------------------------------- jobs
 
 def answer_latency_by_tag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,6 +133,10 @@ def monthly_activity_by_archive_job(spark: SparkSession, tables_dir: str) -> Dat
                                        read_table(spark, tables_dir, "votes"))
 
 
+def top_answerers_by_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_answerers_by_archive(read_table(spark, tables_dir, "posts"))
+
+
 def score_vote_agreement_by_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_vote_agreement_by_archive(read_table(spark, tables_dir, "posts"),
                                            read_table(spark, tables_dir, "votes"))
