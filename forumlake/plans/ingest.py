@@ -126,7 +126,7 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
 
     ``sites`` limits the run to those site names (other sites' partitions are
     left as they are); ``kinds`` to those file kinds (``Posts``, ...). The
-    kinds are written side by side; each kind's manifest entry is written
+    kinds are written side by side; each kind's completion marker is written
     after its data commits. Returns the per-file report: ``archive_name,
     table_name, status, row_count, columns``.
     """
