@@ -169,17 +169,58 @@ def latency_from_histogram(hist: DataFrame) -> DataFrame:
     )
 
 
+def question_state(posts: DataFrame) -> DataFrame:
+    """Per question key: earliest question day, whether a question row has a
+    positive counter, and earliest answer day, from rows in any order."""
+    events = question_events(posts)
+    return events.groupBy("archive_id", "id").agg(
+        F.min("q_day").alias("q_day"),
+        F.max("counted").alias("counted"),
+        F.min("a_day").alias("a_day"),
+    )
+
+
+def latency_from_state(state: DataFrame) -> DataFrame:
+    """Per-site first-answer latency from the whole per-question state."""
+    waits = state.where(
+        F.col("counted") & F.col("q_day").isNotNull() & F.col("a_day").isNotNull()
+    ).select("archive_id", (F.col("a_day") - F.col("q_day")).alias("wait"))
+    return waits.groupBy("archive_id").agg(
+        F.count("wait").alias("questions"),
+        F.max("wait").cast("int").alias("maximum_time_days"),
+        F.stddev_samp("wait").alias("standard_deviation_days"),
+        F.avg("wait").alias("mean_time_days"),
+    )
+
+
 def stream_first_answer_latency_by_archive(spark: SparkSession, source: str, result_path: str,
-                                           checkpoint: str, schema: T.StructType | None = None):
+                                           checkpoint: str, schema: T.StructType | None = None,
+                                           incremental: bool = False):
     """Start the per-site first-answer latency report over posts arriving at ``source``.
 
     Each question's state is its earliest question day, counter flag and
     earliest answer day, so its wait is right whichever of its rows comes
-    first. A trigger moves only the waits that changed: it folds them into
-    the per-site histogram of waits (bounded by the calendar, not the data),
-    written per batch next to the result. Returns the started query.
+    first, however late. Two ways to keep the result:
+
+    - default: the state is a built-in streaming aggregate (all on the JVM);
+      every trigger summarises the whole state. Fast per row; each trigger's
+      work grows with the number of questions.
+    - ``incremental=True``: the state lives in ``applyInPandasWithState`` and a
+      trigger moves only the waits that changed, folding them into a per-site
+      histogram of waits (bounded by the calendar, not the data). Each
+      trigger's work follows the changes, at a Python cost per changed
+      question, which suits long-running streams with small triggers.
+
+    Results go to a folder per trigger under ``result_path``. Returns the
+    started query.
     """
     posts = read_stream(spark, source, schema or schema_of(spark, source))
+    if not incremental:
+        return (question_state(posts).writeStream.outputMode("complete")
+                .option("checkpointLocation", checkpoint)
+                .foreachBatch(batch_writer(result_path, latency_from_state))
+                .trigger(availableNow=True).start())
+
     hist_root = f"{result_path.rstrip('/')}/_histogram"
 
     def write(deltas: DataFrame, batch_id: int) -> None:

@@ -161,8 +161,10 @@ def test_stream_ingest_matches_python_parser(spark, sf01, tmp_path):
     assert read_result(spark, str(root / "q"), SI.QUARANTINE_SCHEMA).count() == bad
 
 
+@pytest.mark.parametrize("incremental", [False, True])
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_first_answer_latency_stream_retracts_changed_waits(spark, request, which, tmp_path):
+def test_first_answer_latency_stream_retracts_changed_waits(spark, request, which, incremental,
+                                                           tmp_path):
     tables_dir = request.getfixturevalue(which)
     posts = read_table(spark, tables_dir, "posts")
     landing, result, ck = _landing(tmp_path), str(tmp_path / "result"), str(tmp_path / "ck")
@@ -170,8 +172,10 @@ def test_first_answer_latency_stream_retracts_changed_waits(spark, request, whic
     late_first = F.col("creation_date") >= F.lit("2018-01-01").cast("timestamp_ntz")
     for i, part in enumerate([posts.where(late_first), *arrivals(posts.where(~late_first), 2)]):
         land(part, landing, i)
-        run_available(SR.stream_first_answer_latency_by_archive(spark, landing, result, ck, posts.schema))
-    run_available(SR.stream_first_answer_latency_by_archive(spark, landing, result, ck, posts.schema))
+        run_available(SR.stream_first_answer_latency_by_archive(
+            spark, landing, result, ck, posts.schema, incremental=incremental))
+    run_available(SR.stream_first_answer_latency_by_archive(
+        spark, landing, result, ck, posts.schema, incremental=incremental))
     got = {r.archive_id: r for r in read_result(spark, result, SR.LATENCY_SCHEMA).collect()}
     want = {r.archive_id: r for r in B.first_answer_latency_by_archive(posts).collect()}
     assert set(got) == set(want)
