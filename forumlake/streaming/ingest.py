@@ -63,12 +63,15 @@ def stream_dedupe_posts(spark: SparkSession, source: str, out_path: str, checkpo
                         schema: T.StructType | None = None):
     """Start a query that passes each distinct posts row once, however late its copy comes.
 
-    The state holds one 32-byte fingerprint per distinct row rather than the
-    row, and is never expired, so a copy arriving any time later is dropped.
+    The state holds each distinct row's key and 12-byte fingerprint rather
+    than the row, and is never expired, so a copy arriving any time later is
+    dropped. Keys without an ``archive_id``/``id`` pair are keyed by the
+    fingerprint alone.
     """
     posts = read_stream(spark, source, schema or schema_of(spark, source))
     keyed = posts.withColumn("_fp", row_fingerprint(posts))
-    unique = keyed.dropDuplicates(["_fp"]).drop("_fp")
+    key = [c for c in ("archive_id", "id") if c in posts.columns]
+    unique = keyed.dropDuplicates([*key, "_fp"]).drop("_fp")
     return (unique.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
