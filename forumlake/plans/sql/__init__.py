@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, stating what each job returns.
+"""Expected-result SQL, in DuckDB's dialect, stating what each job returns.
 
 Each file is named for the job whose result it computes and runs over the
 input tables registered as views under their own names. The test suite
@@ -11,12 +11,12 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL for job ``name``."""
+    """The expected-result SQL for job ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def sql_names() -> list[str]:
-    """Names of all jobs that have reference SQL."""
+    """Names of all jobs that have expected-result SQL."""
     return sorted(
         p.name[: -len(".sql")]
         for p in resources.files(__package__).iterdir()

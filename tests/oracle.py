@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ def assert_same(spark_df, tables_dir: str, name: str) -> None:
     got = spark_df.toPandas()
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got, list(got.columns)), rows_of(expected, list(got.columns))
-    assert len(g) == len(e), f"{name}: {len(g)} rows, reference {len(e)}"
+    assert len(g) == len(e), f"{name}: {len(g)} rows, expected {len(e)}"
     for a, b in zip(g, e):
         assert len(a) == len(b)
         for x, y in zip(a, b):

@@ -1,4 +1,4 @@
-"""Further reports against their reference SQL."""
+"""Further reports against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -16,13 +16,13 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, tables_dir), tables_dir, name)
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_top_answerers_matches_reference(spark, request, which):
+def test_top_answerers_matches_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(A.top_answerers_by_archive_job(spark, tables_dir), tables_dir, "top_answerers_by_archive")
 

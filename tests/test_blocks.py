@@ -1,4 +1,4 @@
-"""Building-block tables against their reference SQL."""
+"""Building-block tables against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, tables_dir), tables_dir, name)
 

@@ -1,4 +1,4 @@
-"""Breakdown reports against reference SQL, and the approximate and iterative
+"""Breakdown reports against expected-result SQL, and the approximate and iterative
 reports against brute-force computations."""
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, tables_dir), tables_dir, name)
 

@@ -249,7 +249,7 @@ def test_bare_ampersand_rejects_the_file(spark, tmp_path):
     ("unpack_archives", S.unpack_archives_job),
 ])
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_matches_reference(spark, request, name, job, which):
+def test_matches_sql(spark, request, name, job, which):
     from tests.oracle import assert_same
     tables_dir = request.getfixturevalue(which)
     assert_same(job(spark, tables_dir), tables_dir, name)

@@ -9,7 +9,7 @@ from tests.oracle import assert_same
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_matches_reference(spark, request, which):
+def test_matches_sql(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(LK.duplicate_question_clusters_job(spark, tables_dir), tables_dir,
                 "duplicate_question_clusters")

@@ -1,4 +1,4 @@
-"""Data-quality checks against reference SQL and their own properties."""
+"""Data-quality checks against expected-result SQL and their own properties."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ JOBS = {
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 @pytest.mark.parametrize("which", ["sf01", "odd_dir"])
-def test_matches_reference(spark, request, name, which):
+def test_matches_sql(spark, request, name, which):
     tables_dir = request.getfixturevalue(which)
     assert_same(JOBS[name](spark, tables_dir), tables_dir, name)
 
