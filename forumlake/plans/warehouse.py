@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import types as T
 
-from forumlake.operators.small import attach_small
+from forumlake.operators.small import BROADCAST_MAX_ROWS
 from forumlake.plans.ingest import ingest_dumps_to_bronze
 from forumlake.plans.refine import drop_chain, list_datasets, refine_folder, silver_from_tables
 from forumlake.schemas import BRONZE_TYPES, SILVER_DROPS, bronze_schema
@@ -32,19 +32,42 @@ def check_unique_names(archives: DataFrame) -> None:
         raise ValueError(f"archives repeats site names: {[r.archive_name for r in dup]}")
 
 
-def lookup_archive_key(df: DataFrame, archives: DataFrame) -> DataFrame:
+def site_keys(archives: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The dimension as a ``_site -> _key`` lookup, checked for repeated names.
+
+    Within ``max_rows`` it is collected once, checked on the driver and built
+    as a local table that joins through a broadcast; a larger dimension is
+    checked by an aggregate and joined as it is.
+    """
+    keys = archives.select(
+        F.col("archive_name").alias("_site"), F.col("archive_id").cast("long").alias("_key")
+    )
+    rows = keys.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        check_unique_names(archives)
+        return keys
+    names = [r._site for r in rows]
+    if len(set(names)) != len(names):
+        seen, dup = set(), set()
+        for n in names:
+            (dup if n in seen else seen).add(n)
+        raise ValueError(f"archives repeats site names: {sorted(dup, key=str)[:5]}")
+    return F.broadcast(archives.sparkSession.createDataFrame(rows, keys.schema))
+
+
+def lookup_archive_key(df: DataFrame, archives: DataFrame | None = None,
+                       keys: DataFrame | None = None) -> DataFrame:
     """Replace the site name in ``archive_id`` by its dimension key (bigint).
 
     Names match exactly; an unknown name gives null and the row stays. Other
     columns keep their names, types and order. The dimension is checked for
     repeated names and joined through a size-checked broadcast, so the large
-    table is never shuffled by site.
+    table is never shuffled by site. ``keys`` from ``site_keys`` can be
+    shared by many tables.
     """
-    check_unique_names(archives)
-    keys = archives.select(
-        F.col("archive_name").alias("_site"), F.col("archive_id").cast("long").alias("_key")
-    )
-    joined = attach_small(df.withColumnRenamed("archive_id", "_site"), keys, ["_site"], "left")
+    if keys is None:
+        keys = site_keys(archives)
+    joined = df.withColumnRenamed("archive_id", "_site").join(keys, ["_site"], "left")
     return joined.select(
         *[F.col("_key").alias("archive_id") if c == "archive_id" else F.col(f"`{c}`")
           for c in df.columns]
@@ -67,17 +90,18 @@ def load_warehouse(silver: dict[str, DataFrame], archives: DataFrame,
     Returns the rows appended per ``(table_name, archive_id)``; the counts
     are taken from the appended data itself.
     """
-    check_unique_names(archives)
     spark = archives.sparkSession
-    keys = archives.select("archive_id", "archive_name").persist()
-    run_all([partial(lambda n: append_table(lookup_archive_key(silver[n], keys), warehouse_root,
-                                            n.lower()), name) for name in sorted(silver)])
-    keys.unpersist()
+    keys = site_keys(archives)
+    run_all([partial(lambda n: append_table(lookup_archive_key(silver[n], keys=keys),
+                                            warehouse_root, n.lower()), name)
+             for name in sorted(silver)])
     parts = []
     for name in sorted(silver):
         table = name.lower()
+        appended = spark.read.schema("archive_id bigint").parquet(
+            f"{warehouse_root.rstrip('/')}/{table}")
         parts.append(
-            read_warehouse(spark, warehouse_root, table).groupBy("archive_id")
+            appended.groupBy("archive_id")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(table).alias("table_name"), F.col("archive_id").cast("long"), "rows")
         )
@@ -87,14 +111,15 @@ def load_warehouse(silver: dict[str, DataFrame], archives: DataFrame,
 def load_silver_folder(spark: SparkSession, silver_root: str, archives: DataFrame,
                        warehouse_root: str) -> DataFrame:
     """Load every silver dataset of a folder, all sites of a table in one append."""
-    silver = {}
-    for name in list_datasets(spark, silver_root):
+    def read(name: str) -> DataFrame:
         fallback = None
         if name in BRONZE_TYPES:
             fallback = T.StructType([f for f in bronze_schema(name).fields
                                      if f.name not in SILVER_DROPS[name]])
-        silver[name.lower()] = read_sites(spark, f"{silver_root.rstrip('/')}/{name}",
-                                          fallback=fallback)
+        return read_sites(spark, f"{silver_root.rstrip('/')}/{name}", fallback=fallback)
+
+    names = list_datasets(spark, silver_root)
+    silver = dict(zip([n.lower() for n in names], run_all([partial(read, n) for n in names])))
     return load_warehouse(silver, archives, warehouse_root)
 
 
@@ -132,7 +157,7 @@ def run_dump_etl(dump_rows: DataFrame, archives: DataFrame, root: str) -> DataFr
     Returns the warehouse rows per ``(table_name, archive_id)``.
     """
     spark = dump_rows.sparkSession
-    check_unique_names(archives)
+    site_keys(archives)
     bronze, silver, warehouse = (f"{root.rstrip('/')}/{layer}" for layer in
                                  ("bronze", "silver", "warehouse"))
     ingest_dumps_to_bronze(dump_rows, bronze).count()
