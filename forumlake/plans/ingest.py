@@ -127,8 +127,10 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
     ``sites`` limits the run to those site names (other sites' partitions are
     left as they are); ``kinds`` to those file kinds (``Posts``, ...). The
     kinds are written side by side; each kind's completion marker is written
-    after its data commits. Returns the per-file report: ``archive_name,
-    table_name, status, row_count, columns``.
+    after its data commits. A site's partition of a kind is replaced only
+    when the run writes rows for it: a site whose file is now rejected, or
+    now holds no rows, keeps what an earlier run loaded. Returns the per-file
+    report: ``archive_name, table_name, status, row_count, columns``.
     """
     spark = dump_rows.sparkSession
     root = bronze_root.rstrip("/")
