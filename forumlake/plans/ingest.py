@@ -52,8 +52,13 @@ REPORT_SCHEMA = T.StructType([
 
 def stage_lines(dump_rows: DataFrame, staging_path: str) -> DataFrame:
     """Classify every dump line once, write it partitioned by file kind to a new
-    folder ``staging_path``, read it back."""
-    classify_lines(dump_rows).write.mode("errorifexists").partitionBy("member").parquet(staging_path)
+    folder ``staging_path``, read it back.
+
+    Only the cleaned text is kept, not the raw line as well, so staging holds
+    the dump's text once.
+    """
+    (classify_lines(dump_rows).drop("line").write.mode("errorifexists")
+     .partitionBy("member").parquet(staging_path))
     spark = dump_rows.sparkSession
     return spark.read.parquet(staging_path)
 
