@@ -14,17 +14,18 @@ def undirected_edges(edges: DataFrame, key: list[str], src: str, dst: str) -> Da
     return fwd.unionByName(back).distinct()
 
 
-def connected_components(edges: DataFrame, key: list[str], src: str, dst: str,
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, key: list[str], src: str, dst: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``key`` columns (for example the site) separate graphs that share node
-    ids. Each round a node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label, which halves long chains;
-    labels only fall and always name a node of the same component, so the
-    rounds stop when no label changes, with every component labelled by its
-    smallest id. Rounds are checkpointed to the shared checkpoint folder.
-    Hubs with many edges are handled by the adaptive planner's skew joins.
+    ids. Each round a node takes the smallest label among its neighbours, and
+    passes it on to the node that its old label names, so whole trees of
+    labels join at once; then every node jumps to its label's label. Labels
+    only fall and always name a node of the same component, and the number of
+    rounds grows with the logarithm of the longest chain, whatever the order
+    of its ids. Rounds are checkpointed to the shared checkpoint folder. Hubs
+    with many edges are handled by partial aggregates and the adaptive
+    planner's skew joins.
 
     Returns ``key..., node, component``.
     """
@@ -34,23 +35,26 @@ def connected_components(edges: DataFrame, key: list[str], src: str, dst: str,
         .select(*key, F.col("u").alias("node"), F.least("u", "_m").alias("label"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
-        nbr = (
-            e.join(labels.withColumnRenamed("node", "v").withColumnRenamed("label", "_lv"),
-                   [*key, "v"])
+    while True:
+        nearby = (
+            e.join(labels.select(*key, F.col("node").alias("v"), F.col("label").alias("_lv")), [*key, "v"])
             .groupBy(*key, "u").agg(F.min("_lv").alias("_m"))
             .withColumnRenamed("u", "node")
         )
-        stepped = labels.join(nbr, [*key, "node"], "left").select(
-            *key, "node", F.least("label", F.coalesce("_m", "label")).alias("label")
+        offers = labels.join(nearby, [*key, "node"]).select(
+            *key, F.explode(F.array(
+                F.struct(F.col("node"), F.least("label", "_m").alias("label")),
+                F.struct(F.col("label").alias("node"), F.least("label", "_m").alias("label")),
+            )).alias("_o")
         )
-        target = stepped.select(*key, F.col("node").alias("label"), F.col("label").alias("_ll"))
-        jumped = stepped.join(target, [*key, "label"], "left").select(
-            *key, "node", F.least("label", F.coalesce("_ll", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), [*key, "node"]) \
-            .where(F.col("label") != F.col("_old")).limit(1).count()
+        lowered = offers.groupBy(*key, F.col("_o.node").alias("node")).agg(F.min("_o.label").alias("label"))
+        target = lowered.select(*key, F.col("node").alias("label"), F.col("label").alias("_ll"))
+        jumped = (
+            lowered.join(target, [*key, "label"], "left")
+            .select(*key, "node", F.least("label", F.coalesce("_ll", "label")).alias("label"))
+            .checkpoint(eager=True)
+        )
+        changed = not jumped.join(labels, [*key, "node", "label"], "left_anti").isEmpty()
         labels = jumped
-        if changed == 0:
+        if not changed:
             return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
