@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from forumlake.tables import read_table, scratch_dir, shared_dir
 
-from . import byte_bpe, language, page_text, quality, recurrent_lm, token_files, vector_neighbors
+from . import (
+    byte_bpe,
+    language,
+    page_text,
+    quality,
+    recurrent_lm,
+    shared_passages,
+    token_files,
+    vector_neighbors,
+    weighted_minhash,
+)
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -84,3 +94,15 @@ def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     shared_dir(spark)
     found = page_text.extract(read_table(spark, tables_dir, "pages"), "page_id", "url", "html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents."""
+    shared_dir(spark)
+    return weighted_minhash.group(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def find_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents share."""
+    shared_dir(spark)
+    return shared_passages.find(read_table(spark, tables_dir, "documents"), "doc_id", "text")
