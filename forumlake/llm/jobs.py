@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forumlake.tables import read_table, scratch_dir, shared_dir
 
 from . import (
+    benchmark_leaks,
     byte_bpe,
     language,
     page_text,
@@ -106,3 +107,9 @@ def find_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
     shared_dir(spark)
     return shared_passages.find(read_table(spark, tables_dir, "documents"), "doc_id", "text")
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, word for word or reworded."""
+    return benchmark_leaks.find(read_table(spark, tables_dir, "documents"), "doc_id", "text",
+                                read_table(spark, tables_dir, "benchmark"), "item_id", "text")

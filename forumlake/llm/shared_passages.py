@@ -137,20 +137,36 @@ def _shingle_rows(texts: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def _stretches(text: Column, other: Column, shift: Column) -> Column:
-    """Word spans of ``text`` that it shares with ``other``."""
+def joined(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Spans in order, those that overlap as one."""
+    out: list[dict[str, int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1]["end"]:
+            out[-1]["end"] = max(end, out[-1]["end"])
+        else:
+            out.append({"start": start, "end": end})
+    return out
+
+
+def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
+    """Word spans that two texts share at the given shifts: ``struct<own, others>``."""
+    spans = "array<struct<start: int, end: int>>"
 
-    @F.arrow_udf("array<struct<start: int, end: int>>")
-    def stretches(one: pa.Array, two: pa.Array, shifts: pa.Array) -> pa.Array:
-        found = [[{"start": i, "end": j + WORDS - 1} for i, j in common_stretches(a, b, s)]
-                 for a, b, s in zip(_shingle_rows(one), _shingle_rows(two), shifts.to_pylist())]
-        return pa.array(found, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
+    @F.arrow_udf(f"own {spans}, others {spans}")
+    def shared_words(one: pa.Array, two: pa.Array, moved: pa.Array) -> pa.Array:
+        own, others = [], []
+        for a, b, by in zip(_shingle_rows(one), _shingle_rows(two), moved.to_pylist()):
+            found = [(i, j + WORDS - 1, s) for s in by for i, j in common_stretches(a, b, s)]
+            own.append(joined([(i, j) for i, j, _ in found]))
+            others.append(joined([(i - s, j - s) for i, j, s in found]))
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(others, kind)], ["own", "others"])
 
-    return stretches(text, other, shift)
+    return shared_words(text, other, shifts)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """Pairs of documents to lay side by side: ``id, other, shift``. ``docs`` has ``id, text``."""
+    """Pairs of documents to lay side by side: ``id, other, shifts``. ``docs`` has ``id, text``."""
     windows = docs.mapInArrow(
         _windows, "id long, value long, at int, left int, right int, before int, after int")
     repeated = windows.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
@@ -163,7 +179,7 @@ def candidates(docs: DataFrame) -> DataFrame:
     return (
         met.join(first.where("f.id < b").drop("b"), "key")
         .where("id != f.id and least(left, f.left) + least(right, f.right) + 1 >= {0}".format(SPAN))
-        .select("id", F.col("f.id").alias("other"), (F.col("at") - F.col("f.at")).alias("shift")).distinct()
+        .groupBy("id", F.col("f.id").alias("other")).agg(F.collect_set(F.col("at") - F.col("f.at")).alias("shifts"))
     )
 
 
@@ -181,11 +197,11 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     shared = (
         pairs.join(known, "id")
         .join(known.select(F.col("id").alias("other"), F.col("text").alias("others")), "other")
-        .select("id", "other", "shift", F.explode(_stretches(F.col("text"), F.col("others"), F.col("shift"))).alias("s"))
-        .select("id", "other", "shift", "s.start", "s.end").checkpoint(eager=True)
+        .select("id", "other", _shared_words(F.col("text"), F.col("others"), F.col("shifts")).alias("s"))
+        .where(F.size("s.own") > 0).checkpoint(eager=True)
     )
-    both = shared.select("id", "start", "end", "other").union(
-        shared.select("other", F.col("start") - F.col("shift"), F.col("end") - F.col("shift"), "other")).distinct()
+    both = shared.select("id", "other", F.explode("s.own").alias("p")).union(
+        shared.select("other", "other", F.explode("s.others").alias("p"))).select("id", "p.start", "p.end", "other")
     # Overlapping passages of a document become one, in order of their starts.
     merged = F.aggregate(
         F.array_sort(F.collect_set(F.struct("start", "end", "other"))),
