@@ -33,7 +33,7 @@ ITEMS_AT_ONCE = 5000
 DIRECTIONS = 72
 PASSAGE = 40
 STEP = 10
-COSINE = 0.65
+COSINE = 0.6
 ITEM_SHARE = 0.6
 ANSWER_SHARE = 0.5
 ANSWER_WORDS = 4
