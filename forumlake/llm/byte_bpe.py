@@ -28,7 +28,7 @@ WORDS = regex.compile(
 )
 
 # Words whose merged ids a worker keeps; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 NO_PAIR = 1 << 62
 POSITION_BITS = 32

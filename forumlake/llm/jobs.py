@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.tables import read_table, scratch_dir, shared_dir
+from forumlake.tables import read_table, scratch_dir
 
 from . import (
     benchmark_leaks,
@@ -22,6 +22,7 @@ from . import (
     vector_neighbors,
     weighted_minhash,
 )
+from .batches import prepare
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -31,7 +32,7 @@ def fold(doc_id: str, folds: int) -> Column:
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them."""
-    shared_dir(spark)
+    prepare(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     model = language.fit(docs.where(~held_out), F.col("text"), F.col("lang"))
@@ -42,6 +43,7 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the text they decode to."""
+    prepare(spark)
     path = byte_bpe.default_path()
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     encoded = docs.select("doc_id", byte_bpe.encode(F.col("text"), path).alias("ids"))
@@ -54,6 +56,7 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids as ORC files and check them by reading back."""
+    prepare(spark)
     folder = scratch_dir(spark, "token-files")
     docs = read_table(spark, tables_dir, "documents")
     token_files.write(docs, F.col("doc_id"), F.col("text"), token_files.default_path(), 2, folder)
@@ -63,7 +66,7 @@ def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from four fifths of the labels."""
-    shared_dir(spark)
+    prepare(spark)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels")
     model = quality.fit(docs, "doc_id", "text", labels.where(fold("doc_id", 5) != 0), "quality")
@@ -74,7 +77,8 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document, learned from four fifths of them."""
-    shared_dir(spark)
+    # Texts are read side by side, so that many at once take no longer than the longest.
+    prepare(spark, 10_000)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(fold("doc_id", 5) == 1, F.lit(False))
     model, words = recurrent_lm.fit(docs.where(~held_out), F.col("text"))
@@ -86,30 +90,31 @@ def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between embeddings of cosine 0.9 or more, and the groups they form."""
-    shared_dir(spark)
+    prepare(spark)
     return vector_neighbors.link(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
 
 
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
-    shared_dir(spark)
+    prepare(spark)
     found = page_text.extract(read_table(spark, tables_dir, "pages"), "page_id", "url", "html")
     return found.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def group_near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
-    shared_dir(spark)
+    prepare(spark)
     return weighted_minhash.group(read_table(spark, tables_dir, "documents"), "doc_id", "text")
 
 
 def find_shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents share."""
-    shared_dir(spark)
+    prepare(spark)
     return shared_passages.find(read_table(spark, tables_dir, "documents"), "doc_id", "text")
 
 
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items that occur in documents, word for word or reworded."""
+    prepare(spark)
     return benchmark_leaks.find(read_table(spark, tables_dir, "documents"), "doc_id", "text",
                                 read_table(spark, tables_dir, "benchmark"), "item_id", "text")

@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .batches import rows_with_ids
 from .words import hash_words, mix, shingles
 
 WORD = re.compile(r"[^ \t\n\v\f\r]+")
@@ -85,7 +86,11 @@ def tree_spans(hashes: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.n
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compact windows of every text: ``id, value, at, left, right, before, after``."""
+    """Compact windows of every text: ``id, value, place, before, after``.
+
+    ``place`` holds the smallest shingle's place and how far the window
+    reaches to the left and right, up to ``SPAN``, six bits each.
+    """
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, words, starts in hash_words(batch.column(1)):
@@ -102,9 +107,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sides.append(pa.array((key >> np.uint64(33)).astype(np.int32), mask=~inside))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first + text[at]]), pa.array(order[at].view(np.int64)),
-                     pa.array((at - where[text[at]]).astype(np.int32)), pa.array(left.astype(np.int32)),
-                     pa.array(right.astype(np.int32)), *sides],
-                    names=["id", "value", "at", "left", "right", "before", "after"])
+                     pa.array(((at - where[text[at]]) << 12) + (np.minimum(left, SPAN) << 6) + np.minimum(right, SPAN)),
+                     *sides],
+                    names=["id", "value", "place", "before", "after"])
 
 
 def common_stretches(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int]]:
@@ -167,19 +172,28 @@ def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Pairs of documents to lay side by side: ``id, other, shifts``. ``docs`` has ``id, text``."""
-    windows = docs.mapInArrow(
-        _windows, "id long, value long, at int, left int, right int, before int, after int")
+    windows = docs.mapInArrow(_windows, "id long, value long, place long, before int, after int")
     repeated = windows.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
     sides = [F.xxhash64("value", F.lit(i), side) for i, side in enumerate(("before", "after"))]
     met = windows.join(repeated, "value").select(
-        "id", "at", "left", "right",
+        "id", "place",
         F.explode(F.array(*[F.when(F.col(c).isNotNull(), k) for c, k in zip(("before", "after"), sides)])).alias("key"),
     ).where("key is not null").checkpoint(eager=True)
-    first = met.groupBy("key").agg(F.min(F.struct("id", "at", "left", "right")).alias("f"), F.max("id").alias("b"))
+
+    def left(place: Column) -> Column:
+        return F.shiftright(place, 6).bitwiseAND(63)
+
+    def right(place: Column) -> Column:
+        return place.bitwiseAND(63)
+
+    first = met.groupBy("key").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("b"))
     return (
         met.join(first.where("f.id < b").drop("b"), "key")
-        .where("id != f.id and least(left, f.left) + least(right, f.right) + 1 >= {0}".format(SPAN))
-        .groupBy("id", F.col("f.id").alias("other")).agg(F.collect_set(F.col("at") - F.col("f.at")).alias("shifts"))
+        .where(F.col("id") != F.col("f.id"))
+        .where(F.least(left(F.col("place")), left(F.col("f.place"))) + F.least(right(F.col("place")), right(F.col("f.place")))
+               + 1 >= SPAN)
+        .groupBy("id", F.col("f.id").alias("other"))
+        .agg(F.collect_set((F.shiftright("place", 12) - F.shiftright("f.place", 12)).cast("int")).alias("shifts"))
     )
 
 
@@ -193,7 +207,7 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = candidates(rows).checkpoint(eager=True)
     wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    known = rows.join(wanted, "id", "left_semi")
+    known = rows_with_ids(rows, wanted, "id")
     shared = (
         pairs.join(known, "id")
         .join(known.select(F.col("id").alias("other"), F.col("text").alias("others")), "other")

@@ -30,7 +30,7 @@ ROWS_PER_INDEX = 1000
 SPACES = re.compile(r"[ \t\n\r]+")
 
 # Words whose ids a worker keeps; beyond that it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 250_000
 
 
 class WordEncoder:
