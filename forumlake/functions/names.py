@@ -7,9 +7,9 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A capital that is neither the first character nor right after another capital
-# starts a new word: PostTypeId -> post_type_id, RevisionGUID -> revision_guid.
-_WORD_START = r"(?<!^)(?<![A-Z])([A-Z])"
+# An underscore goes between any character but an ASCII capital and an ASCII
+# capital right after it: PostTypeId -> post_type_id, RevisionGUID -> revision_guid.
+_WORD_BREAK = r"([^A-Z])([A-Z])"
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -17,7 +17,7 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 def snake_case(name: str) -> str:
     """Python form of the rule, for column names known on the driver."""
-    marked = re.sub(_WORD_START, r"_\1", name)
+    marked = re.sub(_WORD_BREAK, r"\1_\2", name)
     return marked.translate(str.maketrans(_UPPER, _LOWER))
 
 
@@ -27,4 +27,4 @@ def snake_case_column(name: Column | str) -> Column:
     Only ASCII capitals are marked and lower-cased, as in ``snake_case``.
     """
     c = F.col(name) if isinstance(name, str) else name
-    return F.translate(F.regexp_replace(c, _WORD_START, "_$1"), _UPPER, _LOWER)
+    return F.translate(F.regexp_replace(c, _WORD_BREAK, "$1_$2"), _UPPER, _LOWER)

@@ -62,8 +62,7 @@ def trim_upper_by(df: DataFrame, wait: str, k: float, by: list[str]) -> DataFram
     return joined.where(_keep_below(wait, F.col("_m"), F.col("_s"), k)).drop("_m", "_s")
 
 
-def trim_until_stable(waits: DataFrame, wait: str, k: float,
-                      max_rounds: int = 10_000) -> tuple[DataFrame, int]:
+def trim_until_stable(waits: DataFrame, wait: str, k: float) -> tuple[DataFrame, int]:
     """Trim at ``mean + k * sd`` repeatedly until a round removes nothing.
 
     A round only ever lowers the cut-off (values at or above the new cut-off
@@ -71,7 +70,8 @@ def trim_until_stable(waits: DataFrame, wait: str, k: float,
     waits left after any round are ``waits`` below the latest cut-off. Each
     round is therefore one small aggregate over the same input, which the
     caller should have cut from its lineage. Stops when a round removes
-    nothing or the deviation is null or zero.
+    nothing or the deviation is null or zero; every other round removes rows,
+    so the rounds end by themselves.
     Returns the remaining waits and the number of rounds that removed rows.
     """
     def stats_of(df: DataFrame):
@@ -80,7 +80,7 @@ def trim_until_stable(waits: DataFrame, wait: str, k: float,
 
     current, rounds = waits, 0
     stats = stats_of(current)
-    while rounds < max_rounds:
+    while True:
         n, m, s = stats["n"], stats["m"], stats["s"]
         if s is None or s == 0:
             break

@@ -1,9 +1,9 @@
-"""Named, ordered DataFrame steps: the bronze-to-silver transform chain."""
+"""DataFrame steps between layers, and lists of them run in order."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from forumlake.functions.names import snake_case
 Step = Callable[[DataFrame], DataFrame]
 
 
-def remove_columns(cols: list[str], df: DataFrame) -> DataFrame:
+def remove_columns(df: DataFrame, cols: list[str]) -> DataFrame:
     """Drop the named columns. Names match exactly, case included, and a name
     the frame lacks is an error; an empty list changes nothing.
 
@@ -35,40 +35,9 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def tag_archive(name: str, df: DataFrame) -> DataFrame:
-    """Add the site name as the ``archive_id`` column."""
-    return df.withColumn("archive_id", F.lit(name))
-
-
-class TransformChain:
-    """An ordered list of named steps, each bound to one parameter.
-
-    Steps are looked up by name when added, so a misspelt step fails at once.
-    Any method of a subclass taking ``(params, df)`` can be a step. Applying
-    the chain folds the steps into one lazy plan; nothing runs until the
-    result is written.
-    """
-
-    def __init__(self) -> None:
-        self._steps: list[tuple[str, Step]] = []
-
-    def remove_columns(self, cols: list[str], df: DataFrame) -> DataFrame:
-        return remove_columns(cols, df)
-
-    def add(self, transformation: str, params) -> TransformChain:
-        method = getattr(self, transformation, None)
-        if transformation.startswith("_") or transformation in ("add", "apply", "steps") \
-                or not callable(method):
-            raise ValueError(f"unknown transformation {transformation!r}")
-        self._steps.append((transformation, partial(method, params)))
-        return self
-
-    def steps(self) -> list[str]:
-        """Names of the steps, in the order they run."""
-        return [name for name, _ in self._steps]
-
-    def apply(self, df: DataFrame) -> DataFrame:
-        return reduce(lambda acc, step: step[1](acc), self._steps, df)
+def apply_steps(df: DataFrame, steps: list[Step]) -> DataFrame:
+    """Run DataFrame functions one after the other, as one lazy plan."""
+    return reduce(DataFrame.transform, steps, df)
 
 
 def union_sites(frames: list[DataFrame]) -> DataFrame:

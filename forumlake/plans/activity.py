@@ -72,7 +72,8 @@ def score_vote_agreement_by_archive(posts: DataFrame, votes: DataFrame) -> DataF
     for how many the stored score of the current version equals up votes
     minus down votes. Vote copies count once."""
     current = latest_per_key(
-        posts.where(F.col("post_type_id").isin(P.QUESTION, P.ANSWER)),
+        posts.where(F.col("post_type_id").isin(P.QUESTION, P.ANSWER))
+        .select("archive_id", "id", "last_activity_date", "view_count", "score"),
         ["archive_id", "id"], VERSION_ORDER,
     ).select("archive_id", "id", "score")
     tally = (

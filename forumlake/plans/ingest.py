@@ -10,18 +10,19 @@ The ingest runs in three steps over the dump lines:
    columns, rename them to snake_case, add ``archive_id`` and write a bronze
    dataset partitioned by site, replacing only the sites being loaded.
 
-After a kind's data commits, a marker naming its sites goes to the manifest
-folder. A run with ``resume=True`` skips kinds whose marker already covers
-every site of the run, so a run stopped at any point and started again ends
-as one uninterrupted run: a kind stopped before its marker is written is
-redone, and its partitions are replaced, not added to.
+After a kind's data commits, a marker for each of its sites goes to the
+manifest folder, with a fingerprint of the file it was loaded from. A run with
+``resume=True`` skips files whose marker has the fingerprint of its own input,
+so a run stopped at any point and started again ends as one uninterrupted run:
+what was stopped before its marker is redone, and its partitions are replaced,
+not added to.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 
 from forumlake.functions.names import snake_case_column
 from forumlake.operators.small import BROADCAST_MAX_ROWS, attach_small
-from forumlake.schemas import BRONZE_TYPES, bronze_schema, column_type
+from forumlake.schemas import BRONZE_TYPES, SILVER_DROPS, bronze_schema, column_type
 from forumlake.sources.archives import archive_lines, archive_name_of
 from forumlake.sources.dump import (
     FILE_KEY,
@@ -38,7 +39,14 @@ from forumlake.sources.dump import (
     parse_rows,
     snake_names,
 )
-from forumlake.sources.layers import read_sites, read_text_file, write_sites, write_text_file
+from forumlake.sources.layers import (
+    empty_sites,
+    read_sites,
+    read_text_file,
+    remove_folder,
+    write_sites,
+    write_text_file,
+)
 from forumlake.tables import DUMP_TABLES, read_table, run_all, scratch_dir
 
 REPORT_SCHEMA = T.StructType([
@@ -87,27 +95,29 @@ def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
 def bronze_columns(table: str, attributes: list[str]) -> list[tuple[str | None, str]]:
     """(attribute, column) pairs for a kind's bronze dataset.
 
-    Every declared column of the table comes first, in declared order, so a
-    bronze dataset always has its table's columns (null where no row carries
-    the attribute) and later steps can rely on them. Undeclared attributes
-    follow by name as strings. A declared column no row carries has no
-    attribute (``None``).
+    Declared columns come first, in declared order: those that rows carry, and
+    those that the way to silver drops by name, null where no row carries
+    them (their attribute is ``None``); all of them if no row was loaded.
+    Undeclared attributes follow by name as strings.
     """
     names = snake_names(attributes)
     by_column = {c: a for a, c in names.items()}
     if "archive_id" in by_column:
         raise ValueError(f"{table}: an attribute maps to the reserved column archive_id")
-    declared = [c for c, _ in BRONZE_TYPES.get(table, [])]
-    extra = sorted(c for c in by_column if c not in declared)
+    needed = SILVER_DROPS.get(table, [])
+    every = [c for c, _ in BRONZE_TYPES.get(table, [])]
+    declared = [c for c in every if not by_column or c in by_column or c in needed]
+    extra = sorted(c for c in by_column if c not in every)
     return [(by_column.get(c), c) for c in declared + extra]
 
 
 def load_kind(lines: DataFrame, good_files: DataFrame, table: str, attributes: list[str],
-              bronze_path: str, broadcast_files: bool = True) -> None:
+              bronze_path: str, without_rows: list[str], broadcast_files: bool = True) -> None:
     """Parse, type and write the bronze dataset of one file kind.
 
     ``good_files`` is the table of well-formed files, built on the driver
-    from file metadata; it is broadcast when its size allows.
+    from file metadata; it is broadcast when its size allows. ``without_rows``
+    names the sites whose earlier rows go, with none in their place.
     """
     member = f"{table}.xml"
     rows = lines.where((F.col("member") == member) & F.col("good_row"))
@@ -123,6 +133,7 @@ def load_kind(lines: DataFrame, good_files: DataFrame, table: str, attributes: l
         F.col("archive_name").alias("archive_id"),
     )
     write_sites(typed, bronze_path)
+    empty_sites(typed, bronze_path, without_rows)
 
 
 def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[str] | None = None,
@@ -131,24 +142,27 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
 
     ``sites`` limits the run to those site names (other sites' partitions are
     left as they are); ``kinds`` to those file kinds (``Posts``, ...). The
-    kinds are written side by side; each kind's completion marker is written
-    after its data commits. A site's partition of a kind is replaced only
-    when the run writes rows for it: a site whose file is now rejected, or
-    now holds no rows, keeps what an earlier run loaded. Returns the per-file
+kinds are written side by side; each file's completion marker is written
+    after its data commits. Each site's partition of a kind is replaced, also by
+    nothing if its file is now rejected or holds no rows. Returns the per-file
     report: ``archive_name, table_name, status, row_count, columns``.
     """
     spark = dump_rows.sparkSession
     root = bronze_root.rstrip("/")
     if sites is not None:
         dump_rows = dump_rows.where(F.col("archive_name").isin(list(sites)))
-    lines = stage_lines(dump_rows, f"{root}/_staging/run-{uuid.uuid4().hex[:12]}")
-    files = dump_files(lines.select(*FILE_KEY, "line_no", "kind", "root_name", "good_row", "has_bom"))
+    if kinds is not None:
+        dump_rows = dump_rows.where(F.col("member").isin([f"{t}.xml" for t in kinds]))
+    staging = f"{root}/_staging/run-{uuid.uuid4().hex[:12]}"
+    lines = stage_lines(dump_rows, staging)
+    prints = {(r.archive_name, r.member): f"{r.lines}-{r.mixed}" for r in lines.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no", "text")).alias("mixed")).collect()}
+    files = dump_files(lines.select(*FILE_KEY, "line_no", "kind", "root_name", "good_row", "elements", "has_bom"))
     # One row per file: metadata, small even for thousands of sites.
     file_rows = files.collect()
     files = spark.createDataFrame(file_rows, files.schema)
-    report = file_report(lines, files).persist()
+    report = file_report(lines, files).collect()
     good_keys = [(r.archive_name, r.member) for r in file_rows if r.well_formed]
-    good_files = spark.createDataFrame(good_keys, "archive_name string, member string")
     small = len(good_keys) <= BROADCAST_MAX_ROWS
     sites_of: dict[str, list[str]] = {}
     for r in file_rows:
@@ -165,32 +179,25 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
     wanted = [t for t in wanted if t in sites_of]
 
     def load(table: str) -> None:
-        marker = f"{root}/_manifest/{table}.done"
-        if resume and _marker_covers(spark, marker, sites_of[table]):
+        def marker(site: str) -> str:
+            return f"{root}/_manifest/{table}/{quote(str(site), safe='')}"
+
+        member = f"{table}.xml"
+        todo = [r for r in file_rows if r.table_name == table and not (
+            resume and read_text_file(spark, marker(r.archive_name)) == prints[r.archive_name, r.member])]
+        if not todo:
             return
-        load_kind(lines, good_files, table, attrs_by_member.get(f"{table}.xml", []),
-                  f"{root}/{table}", broadcast_files=small)
-        _write_marker(spark, marker, sites_of[table])
+        todo_sites = {r.archive_name for r in todo}
+        good_files = spark.createDataFrame(
+            [(s, m) for s, m in good_keys if m == member and s in todo_sites], "archive_name string, member string")
+        load_kind(lines, good_files, table, attrs_by_member.get(member, []), f"{root}/{table}",
+                  [r.archive_name for r in todo if not (r.well_formed and r.rows)], broadcast_files=small)
+        for r in todo:
+            write_text_file(spark, marker(r.archive_name), prints[r.archive_name, r.member])
 
     run_all([partial(load, t) for t in wanted])
-    out = report.where(F.col("table_name").isin(wanted))
-    return out.select(*REPORT_SCHEMA.fieldNames())
-
-
-def _write_marker(spark: SparkSession, marker: str, sites: list[str]) -> None:
-    """Record that a kind is loaded for these sites, adding to earlier runs' sites."""
-    done = set(_marker_sites(spark, marker)) | set(sites)
-    write_text_file(spark, marker, json.dumps(sorted(done)))
-
-
-def _marker_sites(spark: SparkSession, marker: str) -> list[str]:
-    text = read_text_file(spark, marker)
-    return json.loads(text) if text else []
-
-
-def _marker_covers(spark: SparkSession, marker: str, sites: list[str]) -> bool:
-    """Whether a kind's marker already lists every site of this run."""
-    return set(sites) <= set(_marker_sites(spark, marker))
+    remove_folder(spark, staging)
+    return spark.createDataFrame([r for r in report if r.table_name in wanted], REPORT_SCHEMA)
 
 
 def quarantine_malformed_dump_files(dump_rows: DataFrame, quarantine_path: str) -> DataFrame:

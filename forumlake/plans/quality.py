@@ -131,7 +131,7 @@ def negative_wait_answers(posts: DataFrame) -> DataFrame:
     joined = answers.join(questions, ["archive_id", "parent_id"], "inner")
     return joined.where(F.col("answer_time") < F.col("question_time")).select(
         *POST_KEY, "parent_id",
-        F.expr("timestampdiff(SECOND, question_time, answer_time)").cast("long").alias("wait_seconds"),
+        F.expr("CAST(CAST(answer_time - question_time AS INTERVAL SECOND) AS BIGINT)").alias("wait_seconds"),
     )
 
 

@@ -1,7 +1,7 @@
-"""Bronze to silver: run a transform chain over site-partitioned datasets.
+"""Bronze to silver: run DataFrame steps over site-partitioned datasets.
 
 The dump ETL drops free-text columns on the way to silver, with one drop
-list per table. A chain runs over one dataset (one table) or over every
+list per table. The steps run over one dataset (one table) or over every
 dataset of a folder; the silver dataset is written partitioned by site,
 replacing only the sites present.
 """
@@ -12,21 +12,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forumlake.operators.transform import TransformChain
+from forumlake.operators.transform import Step, apply_steps, remove_columns
 from forumlake.plans.ingest import ingest_dumps_to_bronze, read_bronze
 from forumlake.schemas import SILVER_DROPS
 from forumlake.sources.layers import read_sites, write_sites
 from forumlake.tables import DUMP_TABLES, WAREHOUSE_TABLES, read_table, run_all, scratch_dir
 
 
-def drop_chain(table: str) -> TransformChain:
-    """The chain a dump table runs from bronze to silver: its drop list."""
-    return TransformChain().add("remove_columns", SILVER_DROPS[table])
+def drop_steps(table: str) -> list[Step]:
+    """What a dump table goes through from bronze to silver: its drop list. Other tables stay whole."""
+    return [partial(remove_columns, cols=SILVER_DROPS.get(table, []))]
 
 
-def refine(df: DataFrame, chain: TransformChain, silver_path: str) -> DataFrame:
-    """Apply ``chain`` to ``df``, write silver by site, return it as read back."""
-    out = chain.apply(df)
+def refine(df: DataFrame, steps: list[Step], silver_path: str) -> DataFrame:
+    """Apply ``steps`` to ``df``, write silver by site, return it as read back."""
+    out = apply_steps(df, steps)
     write_sites(out, silver_path)
     return read_sites(df.sparkSession, silver_path, out.schema)
 
@@ -45,19 +45,18 @@ def list_datasets(spark: SparkSession, folder: str) -> list[str]:
 
 
 def refine_folder(spark: SparkSession, bronze_root: str, silver_root: str,
-                  chains: dict[str, TransformChain] | None = None,
+                  steps: list[Step] | None = None,
                   table: str | None = None) -> DataFrame:
     """Refine every dataset of ``bronze_root`` (or just ``table``) into ``silver_root``.
 
-    ``chains`` gives the chain per table name; by default each dump table's
-    drop list. Returns one row per silver table: ``table_name, rows,
+    ``steps`` run on every table, whatever its kind; by default each dump
+    table's drop list does. Returns one row per silver table: ``table_name, rows,
     columns`` (sorted, ``archive_id`` included).
     """
     names = [table] if table else list_datasets(spark, bronze_root)
 
     def one(name: str) -> tuple:
-        chain = (chains or {}).get(name) or drop_chain(name)
-        silver = refine(read_bronze(spark, bronze_root, name), chain,
+        silver = refine(read_bronze(spark, bronze_root, name), drop_steps(name) if steps is None else steps,
                         f"{silver_root.rstrip('/')}/{name}")
         return (name, silver.count(), sorted(silver.columns))
 
@@ -69,7 +68,7 @@ def refine_folder(spark: SparkSession, bronze_root: str, silver_root: str,
 
 def _refine_job(spark: SparkSession, tables_dir: str, source: str, table: str) -> DataFrame:
     df = read_table(spark, tables_dir, source)
-    return refine(df, drop_chain(table), scratch_dir(spark, f"silver-{source}"))
+    return refine(df, drop_steps(table), scratch_dir(spark, f"silver-{source}"))
 
 
 def refine_posts_to_silver_job(spark, tables_dir):
@@ -115,6 +114,6 @@ def silver_from_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFr
     """The given tables as silver: each without its drop list (no write)."""
     by_lower = {t.lower(): t for t in DUMP_TABLES}
     return {
-        name: drop_chain(by_lower[name]).apply(read_table(spark, tables_dir, name))
+        name: apply_steps(read_table(spark, tables_dir, name), drop_steps(by_lower[name]))
         for name in WAREHOUSE_TABLES
     }

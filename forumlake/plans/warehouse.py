@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from forumlake.operators.small import BROADCAST_MAX_ROWS
 from forumlake.plans.ingest import ingest_dumps_to_bronze
-from forumlake.plans.refine import drop_chain, list_datasets, refine_folder, silver_from_tables
+from forumlake.operators.transform import apply_steps
+from forumlake.plans.refine import drop_steps, list_datasets, refine_folder, silver_from_tables
 from forumlake.schemas import BRONZE_TYPES, SILVER_DROPS, bronze_schema
 from forumlake.sources.archives import archive_lines
-from forumlake.sources.layers import read_sites, write_sites
+from forumlake.sources.layers import empty_sites, read_sites, write_sites
 from forumlake.tables import read_table, run_all, scratch_dir
 
 
@@ -87,23 +88,18 @@ def load_warehouse(silver: dict[str, DataFrame], archives: DataFrame,
                    warehouse_root: str) -> DataFrame:
     """Append each silver table under its lower-case name with the key lookup.
 
-    Returns the rows appended per ``(table_name, archive_id)``; the counts
-    are taken from the appended data itself.
+    Returns the rows this call appended per ``(table_name, archive_id)``.
     """
-    spark = archives.sparkSession
     keys = site_keys(archives)
     run_all([partial(lambda n: append_table(lookup_archive_key(silver[n], keys=keys),
                                             warehouse_root, n.lower()), name)
              for name in sorted(silver)])
     parts = []
     for name in sorted(silver):
-        table = name.lower()
-        appended = spark.read.schema("archive_id bigint").parquet(
-            f"{warehouse_root.rstrip('/')}/{table}")
+        per_site = silver[name].groupBy("archive_id").agg(F.count(F.lit(1)).alias("rows"))
         parts.append(
-            appended.groupBy("archive_id")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(table).alias("table_name"), F.col("archive_id").cast("long"), "rows")
+            lookup_archive_key(per_site, keys=keys).groupBy("archive_id").agg(F.sum("rows").alias("rows"))
+            .select(F.lit(name.lower()).alias("table_name"), F.col("archive_id").cast("long"), "rows")
         )
     return reduce(DataFrame.unionByName, parts)
 
@@ -135,7 +131,7 @@ WAREHOUSE_POSTS_COLUMNS = [
 
 def warehouse_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver posts with the site key: what one load appends to ``posts``."""
-    posts = drop_chain("Posts").apply(read_table(spark, tables_dir, "posts"))
+    posts = apply_steps(read_table(spark, tables_dir, "posts"), drop_steps("Posts"))
     return lookup_archive_key(posts, read_table(spark, tables_dir, "archives"))
 
 
@@ -174,7 +170,10 @@ def overwrite_archive_partition(posts: DataFrame, path: str, site: str) -> DataF
     """Write posts partitioned by site, then rewrite one site's partition with
     only its questions; other sites stay as written. Returns the dataset."""
     write_sites(posts, path)
-    write_sites(posts.where((F.col("archive_id") == site) & (F.col("post_type_id") == 1)), path)
+    questions = posts.where((F.col("archive_id") == site) & (F.col("post_type_id") == 1))
+    write_sites(questions, path)
+    if questions.isEmpty():
+        empty_sites(posts, path, [site])
     return read_sites(posts.sparkSession, path, posts.schema)
 
 

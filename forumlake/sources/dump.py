@@ -34,7 +34,14 @@ XML_OPTIONS = {
 }
 
 # An attribute and its value as written; a value cut short runs to the end of the line.
-ATTRIBUTE = r"""([A-Za-z_:][-A-Za-z0-9_:.]*)="([^"]*)("|$)"""
+ATTRIBUTE = r"""([^\s=<>/"']+)\s*=\s*("[^"]*("|$)|'[^']*('|$))"""
+
+# A line of complete row elements. References, repeated names and forbidden
+# characters are left to the XML parser.
+ROW_ELEMENTS = r"""^(<row(\s+[^\s=<>/"']+\s*=\s*("[^<"]*"|'[^<']*'))*\s*/>\s*)+\z"""
+
+# Between two row elements of a line; a value can't hold "<", so it can't hold this.
+BETWEEN_ROWS = r"(?<=/>)\s*(?=<row)"
 
 BOM = "﻿"
 
@@ -51,7 +58,8 @@ def classify_lines(dump_rows: DataFrame) -> DataFrame:
     Adds ``has_bom``, ``text`` (byte-order mark and trailing carriage returns
     removed, surrounding spaces trimmed), ``kind`` (declaration, root_start,
     root_end, row, blank or other), ``root_name`` for root tags, ``good_row``
-    (one complete, well-formed ``<row .../>`` element) and ``attributes`` (the
+    (complete, well-formed ``<row .../>`` elements and nothing else), ``elements``
+    (how many) and ``attributes`` (the
     attribute names written on a row line, well-formed or not).
     """
     raw = F.regexp_replace(F.col("line"), "\r+$", "")
@@ -73,9 +81,11 @@ def classify_lines(dump_rows: DataFrame) -> DataFrame:
         .when(t.rlike(r"^</[A-Za-z_][-A-Za-z0-9_.:]*\s*>$"), "root_end")
         .otherwise("other")
     )
-    probe = T.StructType([T.StructField("Id", T.StringType()), T.StructField(CORRUPT, T.StringType())])
-    parsed_ok = F.from_xml(t, probe, XML_OPTIONS)[CORRUPT].isNull()
-    good = (kind == "row") & t.rlike(r"^<row(\s.*)?/>$") & parsed_ok
+    # The parser stops after the first element, so the line is read as the content of one.
+    probe = T.StructType([T.StructField("row", T.ArrayType(T.StructType([T.StructField("Id", T.StringType())]))),
+                          T.StructField(CORRUPT, T.StringType())])
+    parsed_ok = F.from_xml(F.concat(F.lit("<rows>"), t, F.lit("</rows>")), probe, XML_OPTIONS)[CORRUPT].isNull()
+    good = (kind == "row") & t.rlike(ROW_ELEMENTS) & parsed_ok
     return with_text.select(
         *dump_rows.columns,
         "has_bom",
@@ -84,6 +94,7 @@ def classify_lines(dump_rows: DataFrame) -> DataFrame:
         F.when(kind.isin("root_start", "root_end"),
                F.regexp_extract(t, r"^</?([A-Za-z_][-A-Za-z0-9_.:]*)", 1)).alias("root_name"),
         F.coalesce(good, F.lit(False)).alias("good_row"),
+        F.size(F.split(t, BETWEEN_ROWS)).alias("elements"),
         F.when(kind == "row", F.regexp_extract_all(t, F.lit(ATTRIBUTE), 1))
         .otherwise(F.array().cast("array<string>"))
         .alias("attributes"),
@@ -128,7 +139,7 @@ def dump_files(lines: DataFrame) -> DataFrame:
         F.count(F.when(bad, 1)).alias("bad_lines"),
         _first_line(bad).alias("first_bad_line_no"),
         F.count(F.when(structural_bad, 1)).alias("_structural_bad"),
-        F.count(F.when(F.col("good_row"), 1)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("good_row"), F.col("elements"))), F.lit(0)).alias("rows"),
         F.min(F.when(kind != "blank", F.col("line_no"))).alias("_first_content"),
     )
     c = F.col
@@ -154,15 +165,6 @@ def dump_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def attribute_names(lines: DataFrame) -> DataFrame:
-    """Distinct ``(member, attribute)`` over the row lines of ``classify_lines``."""
-    return (
-        lines.where(F.col("kind") == "row")
-        .select("member", F.explode("attributes").alias("attribute"))
-        .distinct()
-    )
-
-
 def string_schema(attributes: list[str]) -> T.StructType:
     """All attributes as strings, plus the corrupt-record field."""
     return T.StructType(
@@ -172,12 +174,13 @@ def string_schema(attributes: list[str]) -> T.StructType:
 
 
 def parse_rows(good_lines: DataFrame, attributes: list[str]) -> DataFrame:
-    """Parse well-formed row lines into one string field per attribute.
+    """Parse well-formed row lines into one row per element, with a string field per attribute.
 
     Adds ``_attrs``, a struct with a field per name in ``attributes``: the
     value with entities decoded and white space kept, null when absent.
     """
-    return good_lines.withColumn("_attrs", F.from_xml("text", string_schema(attributes), XML_OPTIONS))
+    elements = good_lines.withColumn("text", F.explode(F.split("text", BETWEEN_ROWS)))
+    return elements.withColumn("_attrs", F.from_xml("text", string_schema(attributes), XML_OPTIONS))
 
 
 def snake_names(attributes: list[str]) -> dict[str, str]:

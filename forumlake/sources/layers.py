@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -14,19 +16,34 @@ def write_sites(df: DataFrame, path: str, partition: str = PARTITION) -> None:
 
     Partitions of other sites already at ``path`` stay as they are, so one
     site can be reloaded without touching the rest. The write commits as one
-    job: a failed run leaves the earlier partitions in place.
+    job: a failed run leaves the earlier partitions in place. Each site's rows
+    are brought together first, so that a site has few files; a large site is
+    split over several tasks.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
     )
 
 
-def append_sites(df: DataFrame, path: str, partition: str = PARTITION) -> None:
-    """Append ``df`` to a site-partitioned dataset, creating it if absent."""
-    df.write.mode("append").partitionBy(partition).parquet(path)
+def empty_sites(df: DataFrame, path: str, sites: list[str], partition: str = PARTITION) -> None:
+    """Replace what earlier runs wrote for these sites by an empty file with the columns of ``df``.
+
+    Sites without a partition at ``path`` stay without one.
+    """
+    spark = df.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not sites or not fs.exists(folder):
+        return
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    written = {unquote(n.partition("=")[2]): n for n in names if n.startswith(f"{partition}=")}
+    nothing = spark.createDataFrame([], df.drop(partition).schema).coalesce(1)
+    for site in sites:
+        if site in written:
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{written[site]}")
 
 
 def read_sites(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -63,6 +80,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run, such as its staging."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or manifest) through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -12,7 +12,6 @@ JOBS = {
     "filter_post_type": BL.filter_post_type_job,
     "filter_answered": BL.filter_answered_job,
     "join_answers_to_questions": BL.join_answers_to_questions_job,
-    "grouped_min": BL.grouped_min_job,
     "day_boundaries": BL.day_boundaries_job,
     "minute_boundaries": BL.minute_boundaries_job,
     "weekday": BL.weekday_job,

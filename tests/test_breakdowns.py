@@ -19,7 +19,6 @@ JOBS = {
     "first_answer_latency_by_archive": B.first_answer_latency_by_archive_job,
     "first_answer_latency_by_year": B.first_answer_latency_by_year_job,
     "first_answer_latency_trimmed_by_archive": B.first_answer_latency_trimmed_by_archive_job,
-    "answer_latency_by_archive": B.answer_latency_by_archive_job,
     "fast_answers_by_weekday_by_archive": B.fast_answers_by_weekday_by_archive_job,
     "accepted_answer_latency": B.accepted_answer_latency_job,
     "answers_per_question_histogram": B.answers_per_question_histogram_job,

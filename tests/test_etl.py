@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from forumlake.operators.transform import TransformChain, remove_columns, snake_case_columns
+from forumlake.operators.transform import apply_steps, remove_columns, snake_case_columns
 from forumlake.plans import database as D
 from forumlake.plans import refine as RF
 from forumlake.plans import warehouse as W
@@ -46,26 +46,18 @@ def test_refine_keeps_types_and_order(spark, sf01):
 
 def test_remove_columns_checks_names(spark):
     posts = small_posts(spark)
-    assert remove_columns([], posts).columns == posts.columns
+    assert remove_columns(posts, []).columns == posts.columns
     with pytest.raises(ValueError):
-        remove_columns(["ID"], posts)
+        remove_columns(posts, ["ID"])
     with pytest.raises(ValueError):
-        remove_columns(["no_such_column"], posts)
+        remove_columns(posts, ["no_such_column"])
 
 
-def test_chain_order_and_unknown_step(spark):
+def test_steps_run_in_order(spark):
     posts = small_posts(spark)
-
-    class Chain(TransformChain):
-        def keep_questions(self, type_id, df):
-            return df.where(df.post_type_id == type_id)
-
-    chain = Chain().add("keep_questions", 1).add("remove_columns", ["body"])
-    assert chain.steps() == ["keep_questions", "remove_columns"]
-    out = chain.apply(posts)
-    assert "body" not in out.columns and out.count() == 6
-    with pytest.raises(ValueError):
-        Chain().add("no_such_step", None)
+    out = apply_steps(posts, [lambda df: df.where("post_type_id = 1"), lambda df: remove_columns(df, ["post_type_id"])])
+    assert "post_type_id" not in out.columns and out.count() == 6
+    assert apply_steps(posts, []).columns == posts.columns
 
 
 def test_snake_case_rename_rejects_collisions(spark):
