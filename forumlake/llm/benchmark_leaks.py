@@ -144,7 +144,9 @@ def latent_words(texts: DataFrame, items: Items) -> np.ndarray:
     root = vectors / np.sqrt(np.maximum(values, 1e-9 * max(values.max(), 1e-9)))
     directions, sizes, _ = np.linalg.svd(product @ root, full_matrices=False)
     # All directions count alike; otherwise the few commonest words would decide.
-    return (directions / np.maximum(sizes, 1e-6 * sizes.max()) * weight[:, None]).astype(np.float32)
+    # Those that the passages don't fill hold noise alone and count for nothing.
+    scale = np.where(sizes > 0.01 * sizes.max(), 1 / np.maximum(sizes, 1e-12), 0)
+    return (directions * scale * weight[:, None]).astype(np.float32)
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
