@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forumlake.operators.dedupe import drop_exact_copies
 from forumlake.operators.transform import Step, apply_steps, remove_columns
 from forumlake.plans.ingest import ingest_dumps_to_bronze, read_bronze
 from forumlake.schemas import SILVER_DROPS
@@ -64,6 +65,22 @@ def refine_folder(spark: SparkSession, bronze_root: str, silver_root: str,
     return spark.createDataFrame(rows, "table_name string, rows bigint, columns array<string>")
 
 
+def dedupe_folder(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
+    """Drop repeated rows from every dataset of ``bronze_root``, whatever its kind, into ``silver_root``.
+
+    Rows equal in all columns become one. Returns ``table_name, rows_in,
+    rows_out, columns`` per dataset.
+    """
+    def one(name: str) -> tuple:
+        rows = spark.read.parquet(f"{bronze_root.rstrip('/')}/{name}")
+        target = f"{silver_root.rstrip('/')}/{name}"
+        apply_steps(rows, [drop_exact_copies]).write.mode("overwrite").parquet(target)
+        return name, rows.count(), spark.read.parquet(target).count(), sorted(rows.columns)
+
+    found = run_all([partial(one, n) for n in list_datasets(spark, bronze_root)])
+    return spark.createDataFrame(found, "table_name string, rows_in bigint, rows_out bigint, columns array<string>")
+
+
 # ---------------------------------------------------------------- jobs
 
 def _refine_job(spark: SparkSession, tables_dir: str, source: str, table: str) -> DataFrame:
@@ -110,6 +127,14 @@ def refine_folder_to_silver_job(spark, tables_dir):
     return refine_folder(spark, bronze, scratch_dir(spark, "silver"))
 
 
+def dedupe_folder_to_silver_job(spark, tables_dir):
+    """Place the dump tables and the archives in a bronze folder, then drop repeated rows from all of them."""
+    bronze = scratch_dir(spark, "bronze")
+    run_all([partial(read_table(spark, tables_dir, n).write.parquet, f"{bronze}/{n}")
+             for n in [*WAREHOUSE_TABLES, "archives"]])
+    return dedupe_folder(spark, bronze, scratch_dir(spark, "silver"))
+
+
 def silver_from_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The given tables as silver: each without its drop list (no write)."""
     by_lower = {t.lower(): t for t in DUMP_TABLES}

@@ -150,13 +150,14 @@ def load_warehouse_job(spark, tables_dir):
 def run_dump_etl(dump_rows: DataFrame, archives: DataFrame, root: str) -> DataFrame:
     """The whole run: dump lines to bronze, silver and an empty warehouse under ``root``.
 
+    What became of each dump file is written to ``ingest_report`` there.
     Returns the warehouse rows per ``(table_name, archive_id)``.
     """
     spark = dump_rows.sparkSession
     site_keys(archives)
     bronze, silver, warehouse = (f"{root.rstrip('/')}/{layer}" for layer in
                                  ("bronze", "silver", "warehouse"))
-    ingest_dumps_to_bronze(dump_rows, bronze).count()
+    ingest_dumps_to_bronze(dump_rows, bronze).write.mode("overwrite").parquet(f"{root.rstrip('/')}/ingest_report")
     refine_folder(spark, bronze, silver).count()
     return load_silver_folder(spark, silver, archives, warehouse)
 
@@ -187,7 +188,7 @@ def overwrite_archive_partition_job(spark, tables_dir, site: str | None = None):
 
 def run_archives_etl(spark: SparkSession, archive_paths: str | list[str], archives: DataFrame,
                      root: str) -> DataFrame:
-    """The whole run starting from dump archives (``.zip``, ``.tar*``, ``.7z``):
+    """The whole run starting from dump archives (``.zip``, ``.tar*``):
     unpack on the executors, then bronze, silver and warehouse under ``root``.
     Returns the warehouse rows per ``(table_name, archive_id)``."""
     return run_dump_etl(archive_lines(spark, archive_paths), archives, root)

@@ -9,21 +9,28 @@ Only archive paths are listed on the driver (the binary-file source with its
 content column pruned); the bytes are read by the tasks themselves through
 Arrow's file systems, so any storage the cluster mounts works and no file
 passes through the driver. Zip members are compressed one by one, so each
-member is decompressed in its own task; tar and 7z streams cannot be split,
-so each of those archives is one task, streamed in batches of lines.
+member is decompressed in its own task; a tar stream cannot be split, so each
+of those archives is one task, streamed in batches of lines.
+
+``packed_lines`` reads archives that a table holds as bytes, one per row.
 """
 
 from __future__ import annotations
 
 import io
+import logging
+import lzma
 import tarfile
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 LINES_SCHEMA = "archive_name string, member string, line_no bigint, line string"
 MEMBERS_SCHEMA = "path string, archive_name string, member string"
 
@@ -44,9 +51,11 @@ def _open(path: str):
 
 
 def _lines(archive: str, member: str, stream) -> Iterator[pd.DataFrame]:
-    """Split a member's bytes into lines as stored (carriage returns and a
-    byte-order mark kept), numbered from 1, in batches."""
-    text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
+    """Split a member's bytes at line feeds, in batches of lines numbered from 1.
+
+    All else stays in the lines, carriage returns and a byte-order mark too.
+    """
+    text = io.TextIOWrapper(stream, encoding="utf-8", newline="\n")
     batch, n = [], 0
     for raw in text:
         n += 1
@@ -71,8 +80,6 @@ def _kind(path: str) -> str:
     lower = path.lower()
     if lower.endswith(".zip"):
         return "zip"
-    if lower.endswith(".7z"):
-        return "7z"
     if lower.endswith((".tar", ".tar.gz", ".tgz", ".tar.bz2", ".tar.xz")):
         return "tar"
     raise ValueError(f"unknown archive format: {path}")
@@ -98,24 +105,12 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if kind == "zip":
                 with _open(path) as f, zipfile.ZipFile(f) as z, z.open(member) as m:
                     yield from _lines(archive, member, m)
-            elif kind == "tar":
+            else:
                 with _open(path) as f, tarfile.open(fileobj=f, mode="r:*") as t:
                     for info in t:
                         if info.isfile():
                             yield from _lines(archive, info.name.rsplit("/", 1)[-1],
                                               t.extractfile(info))
-            else:
-                yield from _extract_7z(path, archive)
-
-
-def _extract_7z(path: str, archive: str) -> Iterator[pd.DataFrame]:
-    try:
-        import py7zr
-    except ImportError as exc:
-        raise RuntimeError("reading .7z archives needs the py7zr package") from exc
-    with _open(path) as f, py7zr.SevenZipFile(f, "r") as z:
-        for name, data in z.readall().items():
-            yield from _lines(archive, name.rsplit("/", 1)[-1], data)
 
 
 def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -126,3 +121,57 @@ def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return spread.mapInPandas(_extract, LINES_SCHEMA).withColumn(
         "member", F.regexp_replace("member", "^.*/", "")
     )
+
+
+PACKED_SCHEMA = "file_id bigint, archive_name string, member string, line_no bigint, line string, error string"
+
+
+def _members(file_name: str, content: bytes) -> Iterator[tuple[str, io.IOBase]]:
+    """Name, without folders, and stream of every XML file in an archive."""
+    if _kind(file_name) == "zip":
+        with zipfile.ZipFile(io.BytesIO(content)) as z:
+            for name in z.namelist():
+                if name.endswith(".xml"):
+                    with z.open(name) as stream:
+                        yield name.rsplit("/", 1)[-1], stream
+    else:
+        with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as t:
+            for info in t:
+                if info.isfile() and info.name.endswith(".xml"):
+                    yield info.name.rsplit("/", 1)[-1], t.extractfile(info)
+
+
+def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        for file_id, archive, file_name, content in pdf.itertuples(index=False, name=None):
+            # Read to the end once before any line goes out: a broken archive gives none.
+            try:
+                for member, stream in _members(file_name, content):
+                    for _ in _lines(archive, member, stream):
+                        pass
+            except (OSError, EOFError, ValueError, TypeError, AttributeError, zipfile.BadZipFile,
+                    tarfile.TarError, zlib.error, lzma.LZMAError, NotImplementedError, RuntimeError) as e:
+                yield pd.DataFrame({"file_id": [file_id], "archive_name": archive, "member": None, "line_no": None,
+                                    "line": None, "error": f"{type(e).__name__}: {e}"})
+                continue
+            for member, stream in _members(file_name, content):
+                for lines in _lines(archive, member, stream):
+                    yield lines.assign(file_id=file_id, error=None)
+
+
+def packed_lines(archives: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Unpack archives that a table holds: ``file_id, archive_name, file_name, content``.
+
+    Returns the lines of their XML files (``file_id, archive_name, member,
+    line_no, line``) and the archives that can't be read to their end
+    (``file_id, archive_name, error``), which give no lines and are named in
+    the log. Both are written to ``folder``, so that archives are unpacked
+    once. An archive is one row, so it is read by one task.
+    """
+    rows = archives.select("file_id", "archive_name", "file_name", "content")
+    rows.repartition("file_id").mapInPandas(_unpack, PACKED_SCHEMA).write.parquet(folder)
+    unpacked = archives.sparkSession.read.schema(PACKED_SCHEMA).parquet(folder)
+    broken = unpacked.where("error is not null").select("file_id", "archive_name", "error")
+    for r in broken.toLocalIterator():
+        log.warning("archive %s of %s can't be unpacked: %s", r.file_id, r.archive_name, r.error)
+    return unpacked.where("error is null").drop("error"), broken

@@ -8,6 +8,7 @@ import tarfile
 import zipfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from forumlake.plans.ingest import ingest_dumps_to_bronze
 from forumlake.sources.archives import archive_lines
@@ -73,3 +74,47 @@ def test_whole_run_from_archives(spark, sf01, tmp_path):
     for r in etl.collect():
         got[r.table_name] = got.get(r.table_name, 0) + r.rows
     assert got == {t: n for t, n in loaded.items() if n}
+
+
+def test_packed_archives_in_a_table(spark, tmp_path):
+    """Made-up archives: lines end at line feeds alone, and a cut archive gives none."""
+    from forumlake.sources.archives import packed_lines
+
+    text = "﻿one\r\n two \x85x\ry \n\nlast"
+    zipped, tarred = io.BytesIO(), io.BytesIO()
+    with zipfile.ZipFile(zipped, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("deep/Posts.xml", text)
+        z.writestr("notes.txt", "not a dump file")
+    with tarfile.open(fileobj=tarred, mode="w") as t:
+        for name in ("x/Tags.xml", "x/Votes.xml"):
+            data = (name * 5000 + "\n").encode()
+            info = tarfile.TarInfo(name)
+            info.size = len(data)
+            t.addfile(info, io.BytesIO(data))
+    cut = tarred.getvalue()[:60_000]
+    rows = [(1, "a", "a.zip", zipped.getvalue()), (2, "b", "b.tar", tarred.getvalue()), (3, "b", "b2.tar", cut),
+            (4, "c", "c.zip", zipped.getvalue()[:50]), (5, "d", "d.zip", None)]
+    table = spark.createDataFrame(rows, "file_id long, archive_name string, file_name string, content binary")
+    lines, broken = packed_lines(table, str(tmp_path / "lines"))
+    found = sorted((r.file_id, r.member, r.line_no, r.line) for r in lines.collect())
+    assert found[:4] == [(1, "Posts.xml", i + 1, line) for i, line in enumerate(text.split("\n"))]
+    assert [f[:3] for f in found[4:]] == [(2, "Tags.xml", 1), (2, "Votes.xml", 1)]
+    assert sorted(r.file_id for r in broken.collect()) == [3, 4, 5]
+
+
+def test_reports_from_packed_archives(spark, sf01):
+    """The reports equal those over posts parsed from the unpacked lines directly."""
+    from pyspark.sql import functions as F
+
+    from forumlake.plans import packed, reports
+    from forumlake.plans.scans import xml_scan
+    from forumlake.tables import read_table
+
+    got = {(r.report, r.item): r.value for r in packed.run_archives_to_reports_job(spark, sf01).collect()}
+    lines = packed.archive_lines_job(spark, sf01).withColumn("archive_name", F.concat_ws("-", "file_id", "archive_name"))
+    posts = xml_scan(lines.drop("file_id"), "Posts").withColumn("archive_id", F.regexp_replace("archive_id", "^[0-9]+-", ""))
+    share = reports.answered_share(posts).first().asDict()
+    assert {i: v for (r, i), v in got.items() if r == "answered_share"} == {k: float(v) for k, v in share.items()}
+    known = posts.join(read_table(spark, sf01, "archives").select(F.col("archive_name").alias("archive_id")), "archive_id")
+    latency = reports.answer_latency(known).first().asDict()
+    assert {i: v for (r, i), v in got.items() if r == "answer_latency"} == pytest.approx(latency)
