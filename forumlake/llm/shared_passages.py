@@ -153,6 +153,36 @@ def joined(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
     return out
 
 
+def by_first_holder(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Passages of one document, from spans with the document ``other`` that holds them.
+
+    Spans are joined only if the same document holds them. Those that lie
+    within passages of earlier holders are left out.
+    """
+    holders: dict[int, list[tuple[int, int]]] = {}
+    for s in spans:
+        holders.setdefault(s["other"], []).append((s["start"], s["end"]))
+    out, earlier = [], []
+    for other in sorted(holders):
+        new = [p for p in joined(holders[other])
+               if not any(e["start"] <= p["start"] and p["end"] <= e["end"] for e in earlier)]
+        out += [p | {"other": other} for p in new]
+        if new:
+            earlier = joined([(p["start"], p["end"]) for p in earlier + new])
+    return out
+
+
+def _passages(spans: Column) -> Column:
+    """``by_first_holder`` as a column."""
+
+    @F.arrow_udf("array<struct<start: int, end: int, other: bigint>>")
+    def passages(rows: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("other", pa.int64())]))
+        return pa.array([by_first_holder(s) for s in rows.to_pylist()], kind)
+
+    return passages(spans)
+
+
 def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
     """Word spans that two texts share at the given shifts: ``struct<own, others>``."""
     spans = "array<struct<start: int, end: int>>"
@@ -202,7 +232,9 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
     Words are numbered from 0; ``end_word`` is the one after the last.
     ``first_doc_id`` is the smallest id found to hold the passage; it equals
-    ``doc_id`` where the passage should stay if it is to be kept once.
+    ``doc_id`` where the passage should stay if it is to be kept once. Passages
+    of one document may overlap if their first holders differ; a word should go
+    if any passage around it has an earlier holder.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = candidates(rows).checkpoint(eager=True)
@@ -216,25 +248,15 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
     both = shared.select("id", "other", F.explode("s.own").alias("p")).union(
         shared.select("other", "other", F.explode("s.others").alias("p"))).select("id", "p.start", "p.end", "other")
-    # Overlapping passages of a document become one, in order of their starts.
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "end", "other"))),
-        F.array().cast("array<struct<start: int, end: int, other: bigint>>"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["end"] >= s["start"]),
-            F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-                F.element_at(done, -1)["start"].alias("start"),
-                F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"),
-                F.least(F.element_at(done, -1)["other"], s["other"]).alias("other")))),
-        ).otherwise(F.concat(done, F.array(s))))
-    return both.groupBy("id").agg(merged.alias("passages")).select(
-        F.col("id").alias("doc_id"), F.explode("passages").alias("p")).select(
+    spans = F.collect_set(F.struct("start", "end", "other"))
+    return both.groupBy("id").agg(spans.alias("spans")).select(
+        F.col("id").alias("doc_id"), F.explode(_passages(F.col("spans"))).alias("p")).select(
         "doc_id", F.col("p.start").alias("first_word"), F.col("p.end").alias("end_word"),
         F.col("p.other").alias("first_doc_id"))
 
 
 def cut(text: Column, passages: Column) -> Column:
-    """``text`` without the words of ``passages``, an array of ``struct<start, end>`` that don't overlap.
+    """``text`` without the words of ``passages``, an array of ``struct<start, end>``.
 
     White space around the rest stays as it was, but none is left at either end.
     """
@@ -246,7 +268,7 @@ def cut(text: Column, passages: Column) -> Column:
             if t is not None and cuts:
                 words = [m.span() for m in WORD.finditer(t)]
                 parts, at = [], 0
-                for c in sorted(cuts, key=lambda c: c["start"]):
+                for c in joined([(c["start"], c["end"]) for c in cuts]):
                     parts.append(t[at:words[c["start"]][0]])
                     at = words[c["end"] - 1][1]
                 t = "".join([*parts, t[at:]]).strip()
