@@ -13,7 +13,8 @@ after it, so that short common phrases don't bring documents together. In each
 such set, every document is compared with the first one: a set of n documents
 takes n comparisons, however large. Then the two texts are laid side by side,
 and a passage is wherever ``SHORTEST`` words in a row agree in at least 80 % of
-their shingles.
+their shingles. Words that only one text has move the rest against each other;
+stretches on both sides of them count as one.
 
 Null and empty texts share nothing. A passage that only one document repeats
 isn't shared. Rows without an id are left out.
@@ -112,25 +113,91 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     names=["id", "value", "place", "before", "after"])
 
 
-def common_stretches(a: np.ndarray, b: np.ndarray, shift: int) -> list[tuple[int, int]]:
-    """Where two rows of shingles agree, with place ``i`` of ``a`` beside ``i - shift`` of ``b``.
+def _once(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that a text has once, in order of their hashes, and their places."""
+    found, places, counts = np.unique(a, return_index=True, return_counts=True)
+    return found[counts == 1], places[counts == 1]
 
-    Returns first and last place (exclusive) in ``a`` of each stretch.
+
+def common_runs(a: np.ndarray, b: np.ndarray, shifts: list[int]) -> list[tuple[int, int, int]]:
+    """Runs of equal shingles ``first, end, shift``: place ``i`` of ``a`` equals ``i - shift`` of ``b``.
+
+    Besides the given shifts, those count at which several shingles agree that
+    each text has once: where words were put in or left out, the shift changes.
+    """
+    (x, at), (y, by) = _once(a), _once(b)
+    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+    moved, times = np.unique(at[i] - by[j], return_counts=True)
+    out = []
+    for shift in {*shifts, *moved[times >= WORDS].tolist()}:
+        start, end = max(0, shift), min(len(a), len(b) + shift)
+        if start < end:
+            same = np.zeros(end - start + 2, dtype=np.int8)
+            same[1:-1] = a[start:end] == b[start - shift:end - shift]
+            edges = np.diff(same)
+            out += [(start + p, start + q, shift) for p, q in
+                    zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist())]
+    return sorted(out)
+
+
+def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int, int]]]:
+    """Runs that follow each other in both texts, as ``first, end, shift, column``.
+
+    ``column`` is the run's place when both texts are laid side by side, with
+    room for words that only one of them has. A gap as long as a passage parts chains.
     """
-    start, end = max(0, shift), min(len(a), len(b) + shift)
-    if end - start < SPAN:
-        return []
-    same = a[start:end] == b[start - shift:end - shift]
-    sums = np.append(0, np.cumsum(same))
-    dense = np.flatnonzero(sums[SPAN:] - sums[:-SPAN] >= LEAST * SPAN)
-    if not len(dense):
-        return []
-    cuts = np.flatnonzero(np.diff(dense) > SPAN)
+    done, going = [], []
+    for first, end, shift in runs:
+        best = None
+        still = []
+        for chain in going:
+            _, last, by, _ = chain[-1]
+            if first - last > SPAN:
+                done.append(chain)
+                continue
+            still.append(chain)
+            # A word put in beside its like lets runs overlap by a little.
+            start = max(first, last, last - by + shift)
+            gap = max(start - last, start - shift - (last - by))
+            if start - first <= WORDS and start < end and gap <= SPAN and (best is None or gap < best[0]):
+                best = gap, start, chain
+        going = still
+        if best is None:
+            going.append([(first, end, shift, 0)])
+        else:
+            gap, start, chain = best
+            before, last, _, column = chain[-1]
+            chain.append((start, end, shift, column + last - before + gap))
+    return done + going
+
+
+def common_stretches(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Where two rows of shingles agree: first place and end in one, then in the other."""
     out = []
-    for i, j in zip(dense[np.append(0, cuts + 1)], dense[np.append(cuts, len(dense) - 1)] + SPAN):
-        agreed = np.flatnonzero(same[i:j])
-        if agreed[-1] - agreed[0] + 1 >= SPAN:
-            out.append((int(start + i + agreed[0]), int(start + i + agreed[-1] + 1)))
+    for chain in chains(runs):
+        first, end, _, column = chain[-1]
+        size = column + end - first
+        if size < SPAN:
+            continue
+        same, place, shift_at = np.zeros(size, dtype=bool), np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
+        for first, end, shift, column in chain:
+            part = slice(column, column + end - first)
+            same[part], place[part], shift_at[part] = True, np.arange(first, end), shift
+        sums = np.append(0, np.cumsum(same))
+        # The longer stretch bridges a gap between two sides that are each too short alone.
+        dense = np.zeros(size + 1, dtype=np.int64)
+        for span in (SPAN, 2 * SPAN):
+            if size >= span:
+                starts = np.flatnonzero(sums[span:] - sums[:-span] >= LEAST * span)
+                np.add.at(dense, starts, 1)
+                np.add.at(dense, starts + span, -1)
+        inside = np.diff(np.concatenate([[0], np.cumsum(dense)[:-1] > 0, [0]]).astype(np.int8))
+        for i, j in zip(np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)):
+            agreed = i + np.flatnonzero(same[i:j])
+            p, q = int(place[agreed[0]]), int(place[agreed[-1]]) + 1
+            r, t = p - int(shift_at[agreed[0]]), q - int(shift_at[agreed[-1]])
+            if min(q - p, t - r) >= SPAN:
+                out.append((p, q, r, t))
     return out
 
 
@@ -184,16 +251,16 @@ def _passages(spans: Column) -> Column:
 
 
 def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
-    """Word spans that two texts share at the given shifts: ``struct<own, others>``."""
+    """Word spans that two texts share, which meet at the given shifts: ``struct<own, others>``."""
     spans = "array<struct<start: int, end: int>>"
 
     @F.arrow_udf(f"own {spans}, others {spans}")
     def shared_words(one: pa.Array, two: pa.Array, moved: pa.Array) -> pa.Array:
         own, others = [], []
         for a, b, by in zip(_shingle_rows(one), _shingle_rows(two), moved.to_pylist()):
-            found = [(i, j + WORDS - 1, s) for s in by for i, j in common_stretches(a, b, s)]
-            own.append(joined([(i, j) for i, j, _ in found]))
-            others.append(joined([(i - s, j - s) for i, j, s in found]))
+            found = common_stretches(common_runs(a, b, by))
+            own.append(joined([(i, j + WORDS - 1) for i, j, _, _ in found]))
+            others.append(joined([(i, j + WORDS - 1) for _, _, i, j in found]))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(others, kind)], ["own", "others"])
 
