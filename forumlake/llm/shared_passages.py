@@ -11,7 +11,9 @@ it that is long enough.
 Windows meet by their smallest shingle and by the text a few words before or
 after it, so that short common phrases don't bring documents together. In each
 such set, every document is compared with the first one: a set of n documents
-takes n comparisons, however large. Then the two texts are laid side by side,
+takes n comparisons, however large. Documents may share more with each other
+than with the first one; where their text parts from its text, they meet again
+by what comes next, until no pair is new. The two texts are laid side by side,
 and a passage is wherever ``SHORTEST`` words in a row agree in at least 80 % of
 their shingles. Words that only one text has move the rest against each other;
 stretches on both sides of them count as one.
@@ -42,6 +44,8 @@ SPAN = SHORTEST - WORDS + 1
 # Distances, in shingles, of the text by which windows meet on either side.
 # A passage reaches the further one on at least one side of its smallest shingle.
 NEAR, FAR = 8, 16
+# Texts that part from a third one meet by a shingle so far back in what all share, and the first one after it.
+BACK = 12
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -87,11 +91,7 @@ def tree_spans(hashes: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.n
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compact windows of every text: ``id, value, place, before, after``.
-
-    ``place`` holds the smallest shingle's place and how far the window
-    reaches to the left and right, up to ``SPAN``, six bits each.
-    """
+    """Compact windows of every text: ``id, value, place, before, after``."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, words, starts in hash_words(batch.column(1)):
@@ -99,7 +99,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.repeat(np.arange(len(where) - 1), np.diff(where))
             for seed in range(HASHES):
                 order = mix(found + np.uint64(seed + 1))
-                at, left, right = tree_spans(order, where, SPAN)
+                at, _, _ = tree_spans(order, where, SPAN)
                 sides = []
                 for sign in (-1, 1):
                     near, far = at + sign * NEAR, at + sign * FAR
@@ -108,7 +108,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sides.append(pa.array((key >> np.uint64(33)).astype(np.int32), mask=~inside))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first + text[at]]), pa.array(order[at].view(np.int64)),
-                     pa.array(((at - where[text[at]]) << 12) + (np.minimum(left, SPAN) << 6) + np.minimum(right, SPAN)),
+                     pa.array((at - where[text[at]]).astype(np.int32)),
                      *sides],
                     names=["id", "value", "place", "before", "after"])
 
@@ -201,6 +201,25 @@ def common_stretches(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, i
     return out
 
 
+def partings(a: np.ndarray, runs: list[tuple[int, int, int]], found: list[tuple[int, int, int, int]]) -> list[dict[str, int]]:
+    """Where a text parts from another one: ``key, place``, but not within passages that were found.
+
+    Two texts that go on alike where both part from a third one have the same key there.
+    """
+    at, back, side = [], [], []
+    for first, end, _ in runs:
+        if end - first >= BACK:
+            for place, inner, sign in ((end, end - BACK, 1), (first - 1, first + BACK - 1, 2)):
+                if 0 <= place < len(a) and not any(p <= place < q for p, q, _, _ in found):
+                    at.append(place)
+                    back.append(inner)
+                    side.append(sign)
+    if not at:
+        return []
+    keys = mix(a[at] + mix(a[back] + np.array(side, dtype=np.uint64))).view(np.int64)
+    return [{"key": k, "place": p} for k, p in zip(keys.tolist(), at)]
+
+
 def _shingle_rows(texts: pa.Array) -> list[np.ndarray]:
     out = []
     for _, words, starts in hash_words(texts):
@@ -251,25 +270,32 @@ def _passages(spans: Column) -> Column:
 
 
 def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
-    """Word spans that two texts share, which meet at the given shifts: ``struct<own, others>``."""
+    """Word spans that two texts share, which meet at the given shifts, and where the first parts from the other.
+
+    A column ``struct<own, others, partings>``.
+    """
     spans = "array<struct<start: int, end: int>>"
 
-    @F.arrow_udf(f"own {spans}, others {spans}")
+    @F.arrow_udf(f"own {spans}, others {spans}, partings array<struct<key: bigint, place: int>>")
     def shared_words(one: pa.Array, two: pa.Array, moved: pa.Array) -> pa.Array:
-        own, others = [], []
+        own, others, parted = [], [], []
         for a, b, by in zip(_shingle_rows(one), _shingle_rows(two), moved.to_pylist()):
-            found = common_stretches(common_runs(a, b, by))
+            runs = common_runs(a, b, by)
+            found = common_stretches(runs)
+            parted.append(partings(a, runs, found))
             own.append(joined([(i, j + WORDS - 1) for i, j, _, _ in found]))
             others.append(joined([(i, j + WORDS - 1) for _, _, i, j in found]))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(others, kind)], ["own", "others"])
+        places = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int32())]))
+        return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(others, kind), pa.array(parted, places)],
+                                          ["own", "others", "partings"])
 
     return shared_words(text, other, shifts)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Pairs of documents to lay side by side: ``id, other, shifts``. ``docs`` has ``id, text``."""
-    windows = docs.mapInArrow(_windows, "id long, value long, place long, before int, after int")
+    windows = docs.mapInArrow(_windows, "id long, value long, place int, before int, after int")
     repeated = windows.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
     sides = [F.xxhash64("value", F.lit(i), side) for i, side in enumerate(("before", "after"))]
     met = windows.join(repeated, "value").select(
@@ -277,20 +303,28 @@ def candidates(docs: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.when(F.col(c).isNotNull(), k) for c, k in zip(("before", "after"), sides)])).alias("key"),
     ).where("key is not null").checkpoint(eager=True)
 
-    def left(place: Column) -> Column:
-        return F.shiftright(place, 6).bitwiseAND(63)
+    return _with_first(met)
 
-    def right(place: Column) -> Column:
-        return place.bitwiseAND(63)
 
+def _with_first(met: DataFrame) -> DataFrame:
+    """Pairs ``id, other, shifts`` of every document with the first one of each set ``key``."""
     first = met.groupBy("key").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("b"))
     return (
-        met.join(first.where("f.id < b").drop("b"), "key")
-        .where(F.col("id") != F.col("f.id"))
-        .where(F.least(left(F.col("place")), left(F.col("f.place"))) + F.least(right(F.col("place")), right(F.col("f.place")))
-               + 1 >= SPAN)
+        met.join(first.where("f.id < b").drop("b"), "key").where(F.col("id") != F.col("f.id"))
         .groupBy("id", F.col("f.id").alias("other"))
-        .agg(F.collect_set((F.shiftright("place", 12) - F.shiftright("f.place", 12)).cast("int")).alias("shifts"))
+        .agg(F.collect_set((F.col("place") - F.col("f.place")).cast("int")).alias("shifts"))
+    )
+
+
+def _compare(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What the texts of each pair share, and where they part: ``id, other, s``."""
+    wanted = pairs.select("id").union(pairs.select("other")).distinct()
+    known = rows_with_ids(rows, wanted, "id")
+    return (
+        pairs.join(known, "id")
+        .join(known.select(F.col("id").alias("other"), F.col("text").alias("others")), "other")
+        .select("id", "other", _shared_words(F.col("text"), F.col("others"), F.col("shifts")).alias("s"))
+        .where((F.size("s.own") > 0) | (F.size("s.partings") > 0)).checkpoint(eager=True)
     )
 
 
@@ -305,14 +339,20 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = candidates(rows).checkpoint(eager=True)
-    wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    known = rows_with_ids(rows, wanted, "id")
-    shared = (
-        pairs.join(known, "id")
-        .join(known.select(F.col("id").alias("other"), F.col("text").alias("others")), "other")
-        .select("id", "other", _shared_words(F.col("text"), F.col("others"), F.col("shifts")).alias("s"))
-        .where(F.size("s.own") > 0).checkpoint(eager=True)
-    )
+    compared = _compare(rows, pairs)
+    tried, every = pairs, compared
+    while True:
+        parted = every.select("id", F.explode("s.partings").alias("p")).select("id", "p.key", "p.place").distinct()
+        known = tried.select("id", "other", F.explode("shifts").alias("shift"))
+        pairs = (
+            _with_first(parted).select("id", "other", F.explode("shifts").alias("shift"))
+            .join(known, ["id", "other", "shift"], "left_anti")
+            .groupBy("id", "other").agg(F.collect_set("shift").alias("shifts")).checkpoint(eager=True)
+        )
+        if pairs.isEmpty():
+            break
+        tried, every = tried.union(pairs), every.union(_compare(rows, pairs))
+    shared = every.where(F.size("s.own") > 0)
     both = shared.select("id", "other", F.explode("s.own").alias("p")).union(
         shared.select("other", "other", F.explode("s.others").alias("p"))).select("id", "p.start", "p.end", "other")
     spans = F.collect_set(F.struct("start", "end", "other"))
