@@ -9,9 +9,9 @@ into classes: first the class of the next token, then the token within the
 class. The most frequent words are outputs of their own; the others are
 grouped by their last two characters, and a word's share of its group follows
 from the counts. The state is carried from window to window, from a document's
-first token to its end. Weights are fitted by truncated backpropagation on a
-bounded sample, about ``fit_rows`` training texts; all counts, and the scores,
-cover every text whole.
+first token to its end. Weights are fitted by truncated backpropagation on
+every training text: tasks train copies of the network on their own texts, and
+after each of ``ROUNDS`` rounds the copies' weights are averaged.
 
 Counts of the ``SHARED_WORDS`` most frequent words go to every task. The other
 words of a text are joined with their counts by word, so nothing that grows
@@ -34,8 +34,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sampling import sample_share
-
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TO_LOWER = str.maketrans(UPPER, LOWER)
 SPACES = "[ \\t\\n\\u000B\\f\\r]+"
@@ -48,8 +46,12 @@ END = 0
 HIDDEN = 24
 WINDOW = 32
 SHARED_WORDS = 200_000
-FIT_ROWS = 1500
-FIT_TOKENS = 1_200_000
+ROUNDS = 4
+# Tokens that make a copy of the network worthwhile, and those that it reads in one go.
+COPY_TOKENS = 1_200_000
+STREAM_TOKENS = 300_000
+# Tasks that average the copies before the driver does.
+AVERAGING_TASKS = 8
 
 
 def tokens(text: Column) -> Column:
@@ -112,6 +114,16 @@ class Network:
         }
         self.w = {k: v.astype(np.float32) for k, v in self.w.items()}
 
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.w.values()])
+
+    def set_weights(self, row: np.ndarray) -> None:
+        """Take over weights that ``weights`` returned."""
+        ends = np.cumsum([v.size for v in self.w.values()])
+        self.w = {k: part.reshape(v.shape).astype(np.float32)
+                  for (k, v), part in zip(self.w.items(), np.split(row, ends[:-1]))}
+
     def step(self, x: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state for input tokens ``x`` and states ``h``; with the gates."""
         into, back = self.w["inputs"][x], h @ self.w["state"]
@@ -218,6 +230,7 @@ class Network:
 class LanguageModel:
     counts: Counts
     network: Network
+    fitted_tokens: int = 0
 
     def token_ids(self, words: list[str]) -> np.ndarray:
         """Outputs of a text's words, then the end token."""
@@ -258,28 +271,62 @@ def count_words(docs: DataFrame, text: Column) -> tuple[Counts, DataFrame]:
     return counts, words
 
 
-def fit(docs: DataFrame, text: Column, fit_rows: int = FIT_ROWS) -> tuple[LanguageModel, DataFrame]:
-    """Count the words of all ``docs`` and train the network on a sample of them."""
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row ``tokens, weights``: the mean of all rows' weights, by their tokens."""
+    tokens, total = 0, np.zeros(1)
+    for batch in batches:
+        for n, row in zip(*(c.to_pylist() for c in batch.columns)):
+            tokens, total = tokens + n, total + n * np.frombuffer(row, dtype=np.float32).astype(np.float64)
+    if tokens:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([tokens], pa.int64()), pa.array([(total / tokens).astype(np.float32).tobytes()], pa.binary())],
+            names=["tokens", "weights"])
+
+
+def train(docs: DataFrame, text: Column, model: LanguageModel) -> None:
+    """Fit the network to all ``docs``: copies of it in the tasks, averaged after each round."""
+    context, total = docs.sparkSession.sparkContext, model.counts.total
+    shared, schema = context.broadcast(model), "tokens long, weights binary"
+    rows = docs.select(text.alias("text"))
+    # Few texts are read several times; of many, each round reads its part.
+    passes = max(1, min(ROUNDS, COPY_TOKENS // total))
+    for number in range(passes if passes > 1 else ROUNDS):
+        start = context.broadcast(model.network.weights())
+
+        def train_copy(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
+            network = Network(shared.value.counts.group_mass)
+            network.set_weights(start.value)
+            stream, size, tokens = [np.array([END])], 0, 0
+            for batch in batches:
+                for t in batch.column(0).to_pylist():
+                    stream.append(shared.value.token_ids(words_of(t)))
+                    size += len(stream[-1])
+                    if size >= STREAM_TOKENS:
+                        network.fit(np.concatenate(stream))
+                        stream, size, tokens = [np.array([END])], 0, tokens + size
+            if size:
+                network.fit(np.concatenate(stream))
+            if tokens + size:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([tokens + size], pa.int64()), pa.array([network.weights().tobytes()], pa.binary())],
+                    names=["tokens", "weights"])
+
+        part = rows if passes > 1 else rows.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
+        copies = part.coalesce(-(-total // COPY_TOKENS)).mapInArrow(train_copy, schema)
+        found = copies.repartition(AVERAGING_TASKS).mapInArrow(_average, schema).collect()
+        tokens = sum(r["tokens"] for r in found)
+        if tokens:
+            model.network.set_weights(sum(
+                np.frombuffer(r["weights"], dtype=np.float32).astype(np.float64) * (r["tokens"] / tokens) for r in found))
+        model.fitted_tokens += tokens
+
+
+def fit(docs: DataFrame, text: Column) -> tuple[LanguageModel, DataFrame]:
+    """Count the words of all ``docs`` and train the network on them."""
     counts, words = count_words(docs, text)
     model = LanguageModel(counts, Network(counts.group_mass))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("array<int>")
-    def outputs(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.token_ids(words_of(t)) for t in texts.to_pylist()], pa.list_(pa.int32()))
-
     if counts.ends:
-        key = F.xxhash64(text)
-        chosen = docs.where(sample_share(F.coalesce(key, F.lit(0)), min(1.0, fit_rows / counts.ends)))
-        rows, size = [np.array([END])], 0
-        for r in chosen.select(key.alias("key"), outputs(text).alias("ids")).orderBy("key").toLocalIterator():
-            rows.append(np.array(r["ids"]))
-            size += len(r["ids"])
-            if size > FIT_TOKENS:
-                break
-        stream = np.concatenate(rows)
-        for _ in range(max(1, min(4, FIT_TOKENS // len(stream)))):
-            model.network.fit(stream)
+        train(docs, text, model)
     return model, words
 
 

@@ -64,6 +64,19 @@ def test_base_score_and_counts_equal_a_plain_count(spark, monkeypatch):
         assert np.isfinite(rows[i].score) and rows[i].score < 0
 
 
+def test_network_learns_from_every_text(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "COPY_TOKENS", 20_000)
+    rng = random.Random(5)
+    pairs = [("water", "green"), ("house", "seven"), ("thing", "which"), ("and", "with")]
+    texts = [(" ".join(w for _ in range(15) for w in rng.choice(pairs)),) for _ in range(4000)]
+    docs = spark.createDataFrame(texts, "text string")
+    model, words = recurrent_lm.fit(docs, F.col("text"))
+    assert model.fitted_tokens == model.counts.total == 4000 * 31
+    asked = spark.createDataFrame([(1, "water green house seven"), (2, "water seven house green")], "id long, text string")
+    scores = {r.key: r.score for r in recurrent_lm.score(asked, F.col("id"), F.col("text"), model, words).collect()}
+    assert scores[1] > scores[2]
+
+
 def test_network_is_a_distribution_and_carries_its_state():
     size = recurrent_lm.CLASSES * recurrent_lm.PER_CLASS
     net = recurrent_lm.Network(np.full(size, 1 / size))
