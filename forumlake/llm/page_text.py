@@ -5,6 +5,7 @@ and children) is hashed. Subtrees that recur on many different pages of one
 host are that site's template: menus, notices and boxes that carry no telling
 name. They are counted in Spark per host and deleted. Elements that say what
 they are (navigation, forms, adverts, comments and so on) are left out as well.
+Within an article, only whole names of boxes say so, as titles may hold such words.
 
 If a page marks its article or main part, only that part is taken. Inside it,
 paragraphs, headings and other running text are never taken for template, only
@@ -55,9 +56,21 @@ NOT_TEXT_NAMES = {
     "newsletter", "notice", "pagination", "popup", "promo", "promoted", "related", "replies", "search", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+# Words that name a box as such, and may stand beside the others: "share-buttons", "comment-list".
+BOX_WORDS = {"area", "bar", "block", "box", "button", "buttons", "container", "content", "form", "item", "items", "links",
+             "list", "posts", "section", "wrapper"}
 NAME_WORDS = re.compile(r"[a-z]+")
 
 
+def says_not_text(names: str) -> bool:
+    """Whether one of these names, taken whole, says that a box isn't part of the text."""
+    for name in names.split():
+        words = set(NAME_WORDS.findall(name))
+        if words & NOT_TEXT_NAMES and words <= NOT_TEXT_NAMES | BOX_WORDS:
+            return True
+    return False
+
+
 class Element:
     """An open or closed element: what it holds, and whether its text counts."""
 
@@ -130,7 +143,13 @@ class Page(HTMLParser):
         names = set(NAME_WORDS.findall(" ".join(said.values()).lower())) if said else set()
         above = self.open
         main = above.main or tag in ("article", "main") or said.get("role") == "main"
-        skipped = (above.skipped or tag in NOT_TEXT or "hidden" in said or bool(names & NOT_TEXT_NAMES)
+        if above.main:
+            # Ids of sections and headings are often made from titles, such as "market-share".
+            named = tag not in RUNNING_TEXT and says_not_text(" ".join(
+                v for k, v in said.items() if k in ("class", "role") or k == "id" and tag != "section").lower())
+        else:
+            named = bool(names & NOT_TEXT_NAMES)
+        skipped = (above.skipped or tag in NOT_TEXT or "hidden" in said or named
                    or not main and (tag == "header" or "header" in names))
         self.open = Element(tag, above, skipped and tag not in ("html", "body"), main)
 

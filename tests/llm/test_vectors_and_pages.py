@@ -41,6 +41,14 @@ def test_page_parts():
     assert page_text.Page("<p>a<script>'</p>'").main_text(set()) == "a"
 
 
+def test_titles_in_names_do_not_hide_text():
+    page = page_text.Page("""<main><h2 id="market-share">Market share</h2><p id="notice">Sales rose.</p>
+        <section id="related-work"><h2 id="search">Search</h2><p>Others looked.</p></section>
+        <div class="market-share">A table</div><div class="share-buttons">Post this</div><div class="ad">Buy</div>
+        <div role="search">Find</div></main>""")
+    assert page.main_text(set()) == "Market share\nSales rose.\nSearch\nOthers looked.\nA table"
+
+
 def test_site_template_goes(spark):
     box = "<div><p>Call us today</p><p>Offers</p></div>"
     rows = [(i, f"http://shop.example/{i}", f"<body>{box}<div><p>Text number {i}</p></div></body>") for i in range(8)]
