@@ -340,19 +340,21 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = candidates(rows).checkpoint(eager=True)
     compared = _compare(rows, pairs)
-    tried, every = pairs, compared
+    shared, parted, tried = compared.where(F.size("s.own") > 0), None, None
     while True:
-        parted = every.select("id", F.explode("s.partings").alias("p")).select("id", "p.key", "p.place").distinct()
-        known = tried.select("id", "other", F.explode("shifts").alias("shift"))
+        new = compared.select("id", F.explode("s.partings").alias("p")).select("id", "p.key", "p.place")
+        parted = (new if parted is None else parted.union(new)).distinct().checkpoint(eager=True)
+        new = pairs.select("id", "other", F.explode("shifts").alias("shift"))
+        tried = (new if tried is None else tried.union(new)).checkpoint(eager=True)
         pairs = (
             _with_first(parted).select("id", "other", F.explode("shifts").alias("shift"))
-            .join(known, ["id", "other", "shift"], "left_anti")
+            .join(tried, ["id", "other", "shift"], "left_anti")
             .groupBy("id", "other").agg(F.collect_set("shift").alias("shifts")).checkpoint(eager=True)
         )
         if pairs.isEmpty():
             break
-        tried, every = tried.union(pairs), every.union(_compare(rows, pairs))
-    shared = every.where(F.size("s.own") > 0)
+        compared = _compare(rows, pairs)
+        shared = shared.union(compared.where(F.size("s.own") > 0))
     both = shared.select("id", "other", F.explode("s.own").alias("p")).union(
         shared.select("other", "other", F.explode("s.others").alias("p"))).select("id", "p.start", "p.end", "other")
     spans = F.collect_set(F.struct("start", "end", "other"))
