@@ -4,8 +4,9 @@ A text is split into words by the tokenizer's pattern, and each word's pairs
 of neighbouring symbols are merged, lowest rank first and leftmost among
 equals. The ranks of a word's pairs sit in a segment tree: its root is the
 next merge, and a merge updates three leaves, so a word of n bytes takes
-O(n log n) steps however long it is. Words repeat, so each Python worker
-remembers those it has merged, up to ``REMEMBERED_WORDS``.
+O(n log n) steps however long it is. Short words that a Python worker hasn't
+seen yet are merged side by side: one array holds the trees of many words, and
+each step merges the next pair of all of them.
 
 Null texts count as empty and give an empty list of ids; null ids decode to
 an empty text.
@@ -22,14 +23,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .word_cache import WordCache
+
 # How a text is cut into words before merging, as the vocabulary was made.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 
-# Words whose merged ids a worker keeps; beyond that it starts afresh.
-REMEMBERED_WORDS = 250_000
-
+# Bytes of the longest words that are merged side by side.
+SHORT = 32
 NO_PAIR = 1 << 62
 POSITION_BITS = 32
 
@@ -97,11 +99,96 @@ class ByteBpe:
         if self.special:
             longest_first = sorted(self.special, key=len, reverse=True)
             self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")")
-        self.known: dict[str, bytes] = {}
+        self.cache = WordCache(self.split, self.encode_words)
+        # The same merges in arrays, ordered by the two symbols; the merged symbol goes by rank.
+        pairs = np.array([(left << POSITION_BITS) | right for left, right in self.merges], dtype=np.int64)
+        rank_and_id = np.array(list(self.merges.values()), dtype=np.int64).reshape(-1, 2)
+        order = np.argsort(pairs)
+        self.pairs, self.pair_ranks = np.append(pairs[order], NO_PAIR), np.append(rank_and_id[order, 0], NO_PAIR)
+        self.merged = np.zeros(len(pairs) + 1, dtype=np.int64)
+        self.merged[rank_and_id[:, 0]] = rank_and_id[:, 1]
+
+    def split(self, text: str) -> list[str]:
+        """Words of a text; a special token's string is one word."""
+        if self.special_pattern is None or not self.special_pattern.search(text):
+            return WORDS.findall(text)
+        out = []
+        for i, part in enumerate(self.special_pattern.split(text)):
+            out += [part] if i % 2 else WORDS.findall(part)
+        return out
+
+    def leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray | int) -> np.ndarray:
+        """Leaf values of many pairs, as ``PairTree`` holds them; symbols below 0 form no pair."""
+        keys = np.where((left < 0) | (right < 0), NO_PAIR - 1, (left << POSITION_BITS) | right)
+        at = np.searchsorted(self.pairs, keys)
+        ranks = np.where(self.pairs[at] == keys, self.pair_ranks[at], NO_PAIR)
+        return np.where(ranks == NO_PAIR, NO_PAIR, (ranks << POSITION_BITS) | position)
+
+    def merge_words(self, words: list[bytes], width: int) -> list[bytes]:
+        """Ids of words of 2 to ``width`` bytes, as 32-bit integers in a row; ``width`` is a power of two."""
+        n = len(words)
+        letters = np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), dtype=np.uint8).reshape(n, width).T
+        sizes = np.array([len(w) for w in words])
+        places = np.arange(width)[:, None]
+        # A row below the last symbol stands for the word's end.
+        ids = np.full((width + 1, n), -1, dtype=np.int64)
+        ids[:width] = np.where(places < sizes, np.array(self.first_ids)[letters], -1)
+        after = np.repeat(np.minimum(places + 1, width), n, axis=1)
+        before = np.repeat(np.arange(-1, width)[:, None], n, axis=1)
+        nodes = np.full((2 * width, n), NO_PAIR, dtype=np.int64)
+        nodes[width:] = self.leaves(ids[:-1], ids[1:], places)
+        for i in range(width - 1, 0, -1):
+            nodes[i] = np.minimum(nodes[2 * i], nodes[2 * i + 1])
+
+        def put(position: np.ndarray, of: np.ndarray, leaf: np.ndarray | int) -> None:
+            at = position + width
+            nodes[at, of] = leaf
+            for _ in range(width.bit_length() - 1):
+                at = at >> 1
+                nodes[at, of] = np.minimum(nodes[2 * at, of], nodes[2 * at + 1, of])
+
+        going = np.flatnonzero(nodes[1] != NO_PAIR)
+        while len(going):
+            best = nodes[1, going]
+            i = best & ((1 << POSITION_BITS) - 1)
+            j = after[i, going]
+            ids[i, going] = self.merged[best >> POSITION_BITS]
+            ids[j, going] = -1
+            k = after[j, going]
+            after[i, going], before[k, going] = k, i
+            put(j, going, NO_PAIR)
+            put(i, going, self.leaves(ids[i, going], ids[k, going], i))
+            inner = np.flatnonzero(before[i, going] >= 0)
+            h, of = before[i[inner], going[inner]], going[inner]
+            put(h, of, self.leaves(ids[h, of], ids[i[inner], of], h))
+            going = going[nodes[1, going] != NO_PAIR]
+        kept = ids[:width].T
+        alive = kept >= 0
+        packed = kept[alive].astype(np.int32).tobytes()
+        ends = (4 * alive.sum(axis=1).cumsum()).tolist()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word, as 32-bit integers in a row."""
+        out: list[bytes] = []
+        by_width: dict[int, list[int]] = {}
+        raw = [w.encode("utf-8", "replace") for w in words]
+        for i, (word, data) in enumerate(zip(words, raw)):
+            if word in self.special:
+                out.append(np.int32(self.special[word]).tobytes())
+            elif 1 < len(data) <= SHORT:
+                out.append(b"")
+                by_width.setdefault(1 << (len(data) - 1).bit_length(), []).append(i)
+            else:
+                out.append(np.array(self.merge_word(data), dtype=np.int32).tobytes())
+        for width, chosen in by_width.items():
+            for i, ids in zip(chosen, self.merge_words([raw[i] for i in chosen], width)):
+                out[i] = ids
+        return out
 
-    def merge_word(self, word: str) -> list[int]:
+    def merge_word(self, word: bytes) -> list[int]:
         """The token ids of one word."""
-        ids = [self.first_ids[b] for b in word.encode("utf-8", "replace")]
+        ids = [self.first_ids[b] for b in word]
         n = len(ids)
         if n < 2:
             return ids
@@ -126,32 +213,6 @@ class ByteBpe:
                 tree.put(h, pair((ids[h], ids[i]), none)[0])
         return [x for x, live in zip(ids, alive) if live]
 
-    def _plain(self, text: str) -> bytes:
-        """Ids of a text without special tokens, as 32-bit integers in a row."""
-        words, known = WORDS.findall(text), self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            pass
-        out = []
-        for w in words:
-            packed = known.get(w)
-            if packed is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                packed = known[w] = np.array(self.merge_word(w), dtype=np.int32).tobytes()
-            out.append(packed)
-        return b"".join(out)
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers in a row; special tokens' strings become their ids."""
-        if self.special_pattern is None or not self.special_pattern.search(text):
-            return self._plain(text)
-        parts = self.special_pattern.split(text)
-        return b"".join(
-            np.int32(self.special[p]).tobytes() if i % 2 else self._plain(p) for i, p in enumerate(parts)
-        )
-
     def decode(self, ids: list[int]) -> str:
         """The text that ids stand for; bytes that aren't UTF-8 become U+FFFD."""
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
@@ -185,8 +246,7 @@ def encode(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def bpe_encode(texts: pa.Array) -> pa.Array:
-        bpe = tokenizer(path)
-        return int_lists([bpe.encode(t or "") for t in texts.to_pylist()])
+        return int_lists(tokenizer(path).cache.encode([t or "" for t in texts.to_pylist()]))
 
     return bpe_encode(text)
 

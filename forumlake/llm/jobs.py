@@ -13,8 +13,10 @@ from forumlake.tables import read_table, scratch_dir
 from . import (
     benchmark_leaks,
     byte_bpe,
+    collocations,
     language,
     page_text,
+    prefix_bpe,
     quality,
     recurrent_lm,
     shared_passages,
@@ -118,3 +120,22 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     return benchmark_leaks.find(read_table(spark, tables_dir, "documents"), "doc_id", "text",
                                 read_table(spark, tables_dir, "benchmark"), "item_id", "text")
+
+
+def prefix_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids for many languages and of the bytes they decode to."""
+    prepare(spark)
+    path = prefix_bpe.default_path()
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = docs.select("doc_id", prefix_bpe.encode(F.col("text"), path).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", prefix_bpe.decode(F.col("ids"), path).alias("decoded"))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The best phrases of each language in all documents."""
+    prepare(spark)
+    return collocations.find(read_table(spark, tables_dir, "documents"), F.col("text"), F.col("lang"))

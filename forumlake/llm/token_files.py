@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .byte_bpe import int_lists
+from .word_cache import WordCache
 
 # Rows between entries of the row index; Bloom filters cover as many.
 ROWS_PER_INDEX = 1000
 SPACES = re.compile(r"[ \t\n\r]+")
 
-# Words whose ids a worker keeps; beyond that it starts afresh.
-REMEMBERED_WORDS = 250_000
-
 
 class WordEncoder:
     """Encodes texts with the tokenizers library, each distinct word once.
@@ -46,18 +45,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.known: dict[str, bytes] = {}
+        self.cache = WordCache(SPACES.split, self.encode_words)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word as 32-bit integers in a row."""
+        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+
+_LOADED: dict[str, WordEncoder] = {}
+
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as 32-bit integers in a row."""
-        split = [SPACES.split(t) for t in texts]
-        known = self.known
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = [w for w in {w for words in split for w in words} if w not in known]
-        for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[w] = np.array(e.ids, dtype=np.int32).tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+def encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, loaded once in each Python worker."""
+    if path not in _LOADED:
+        _LOADED[path] = WordEncoder(path)
+    return _LOADED[path]
 
 
 def default_path() -> str:
@@ -71,10 +73,10 @@ def write(docs: DataFrame, doc_id: Column, text: Column, tokenizer_path: str, en
     end = np.int32(end_id).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, start = WordEncoder(tokenizer_path), 0
+        cache, start = encoder(tokenizer_path).cache, 0
         part = TaskContext.get().partitionId()
         for batch in batches:
-            packed = [ids + end for ids in encoder.encode([t or "" for t in batch.column(1).to_pylist()])]
+            packed = [ids + end for ids in cache.encode([t or "" for t in batch.column(1).to_pylist()])]
             counts = np.array([len(p) // 4 for p in packed], dtype=np.int64)
             starts = start + np.cumsum(counts) - counts
             start += int(counts.sum())

@@ -41,6 +41,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hash_spans(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each place in ``begins`` to the one in ``ends``."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[begins]) * inverse[begins])
+
+
 def hash_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Hashes of every text's words, some texts at a time.
 
@@ -65,10 +73,7 @@ def hash_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         after[:-1] = letter
         after[starts] = False
         ends = np.flatnonzero(letter & ~after[1:]) + 1
-        power, inverse = _power_tables(len(part) + 1)
-        sums = np.zeros(len(part) + 1, dtype=np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[:-1], out=sums[1:])
-        yield first, mix((sums[ends] - sums[begins]) * inverse[begins]), np.searchsorted(begins, starts)
+        yield first, hash_spans(part, begins, ends), np.searchsorted(begins, starts)
         first = last
 
 

@@ -7,12 +7,13 @@ import zlib
 
 import numpy as np
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forumlake.llm import byte_bpe, token_files
+from forumlake.llm import byte_bpe, prefix_bpe, token_files
 
 ODD = [None, "", " ", "a", "\n\n  x", "It's 42% <|endoftext|> done", "Ünï cödé ñ 漢字 🙂", "aaaa" * 3000, "x\x00y", "same", "same"]
 
@@ -30,7 +31,7 @@ def byte_library():
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=60))
 def test_byte_ids_equal_the_library(bpe, byte_library, text):
-    ids = np.frombuffer(bpe.encode(text), dtype=np.int32).tolist()
+    ids = np.frombuffer(bpe.cache.encode([text])[0], dtype=np.int32).tolist()
     assert ids == byte_library.encode(text, add_special_tokens=False).ids
     assert bpe.decode(ids) == text
 
@@ -66,3 +67,63 @@ def test_no_documents(spark, tmp_path):
     folder = str(tmp_path / "none")
     token_files.write(none, F.col("doc_id"), F.col("text"), token_files.default_path(), 2, folder)
     assert none.select(byte_bpe.encode(F.col("text"), byte_bpe.default_path())).count() == 0
+
+
+@pytest.fixture(scope="module")
+def ranked():
+    return prefix_bpe.RankBpe.from_file(prefix_bpe.default_path())
+
+
+@pytest.fixture(scope="module")
+def rank_library(ranked):
+    return tiktoken.Encoding("ranks", pat_str=byte_bpe.WORDS.pattern, mergeable_ranks=ranked.ranks, special_tokens={})
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]), max_size=60))
+def test_prefix_ids_equal_the_library(ranked, rank_library, text):
+    ids = np.frombuffer(ranked.cache.encode([text])[0], dtype=np.int32).tolist()
+    assert ids == rank_library.encode_ordinary(text)
+    assert ranked.decode(ids) == text.encode()
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.text("abcdeinorst", min_size=1, max_size=150), st.text("aeinst", max_size=5), st.data())
+def test_appends_and_edits_equal_a_fresh_start(ranked, rank_library, word, new, data):
+    start = data.draw(st.integers(0, len(word)))
+    end = data.draw(st.integers(start, len(word)))
+    edited = prefix_bpe.PrefixTokens(ranked, word[:start].encode())
+    edited.append(word[start:].encode())
+    assert edited.ids() == rank_library.encode_ordinary(word)
+    edited.replace(start, end, new.encode())
+    changed = word[:start] + new + word[end:]
+    assert edited.ids() == rank_library.encode_ordinary(changed)
+    assert edited.last == prefix_bpe.PrefixTokens(ranked, changed.encode()).last
+
+
+def test_an_edit_leaves_far_prefixes_alone(ranked):
+    tokens = prefix_bpe.PrefixTokens(ranked, b"internationalisation" * 500)
+    assert tokens.replace(50, 51, b"x") < 200
+
+
+def test_prefix_round_trip_of_odd_rows(spark, rank_library):
+    path = prefix_bpe.default_path()
+    docs = spark.createDataFrame(list(enumerate(ODD)), "n int, text string")
+    rows = docs.select("text", prefix_bpe.encode(F.col("text"), path).alias("found")).withColumn(
+        "back", prefix_bpe.decode(F.col("found"), path)).collect()
+    assert len(rows) == len(ODD)
+    for r in rows:
+        assert r.found == rank_library.encode_ordinary(r.text or "")
+        assert r.back == (r.text or "").encode()
+
+
+def test_a_document_is_found_without_reading_all_rows(spark, tmp_path):
+    docs = spark.range(50_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    folder = str(tmp_path / "many")
+    token_files.write(docs, F.col("doc_id"), F.col("text"), token_files.default_path(), 2, folder)
+    one = spark.read.orc(folder).where("doc_id = 31234").select("doc_id")
+    plan = one._jdf.queryExecution().executedPlan()
+    assert "EqualTo(doc_id,31234)" in plan.toString()
+    assert plan.executeCollect().__len__() == 1
+    scan = plan.collectLeaves().apply(0)
+    assert 1 <= scan.metrics().apply("numOutputRows").value() <= 2 * token_files.ROWS_PER_INDEX
