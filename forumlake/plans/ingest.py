@@ -38,6 +38,7 @@ from forumlake.sources.dump import (
     dump_files,
     parse_rows,
     snake_names,
+    typed_value,
 )
 from forumlake.sources.layers import (
     empty_sites,
@@ -65,10 +66,10 @@ def stage_lines(dump_rows: DataFrame, staging_path: str) -> DataFrame:
     Only the cleaned text is kept, not the raw line as well, so staging holds
     the dump's text once.
     """
-    (classify_lines(dump_rows).drop("line").write.mode("errorifexists")
-     .partitionBy("member").parquet(staging_path))
-    spark = dump_rows.sparkSession
-    return spark.read.parquet(staging_path)
+    lines = classify_lines(dump_rows).drop("line")
+    lines.write.mode("errorifexists").partitionBy("member").parquet(staging_path)
+    # Without lines there is no file to read the columns from.
+    return dump_rows.sparkSession.read.schema(lines.schema).parquet(staging_path)
 
 
 def file_report(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -128,8 +129,8 @@ def load_kind(lines: DataFrame, good_files: DataFrame, table: str, attributes: l
     pairs = bronze_columns(table, attributes)
     parsed = parse_rows(rows, [a for a, _ in pairs if a is not None])
     typed = parsed.select(
-        *[(F.col("_attrs")[a] if a is not None else F.lit(None))
-          .try_cast(column_type(table, c)).alias(c) for a, c in pairs],
+        *[typed_value(F.col("_attrs")[a] if a is not None else F.lit(None).cast("string"), column_type(table, c)).alias(c)
+          for a, c in pairs],
         F.col("archive_name").alias("archive_id"),
     )
     write_sites(typed, bronze_path)
@@ -142,7 +143,7 @@ def ingest_dumps_to_bronze(dump_rows: DataFrame, bronze_root: str, sites: list[s
 
     ``sites`` limits the run to those site names (other sites' partitions are
     left as they are); ``kinds`` to those file kinds (``Posts``, ...). The
-kinds are written side by side; each file's completion marker is written
+    kinds are written side by side; each file's completion marker is written
     after its data commits. Each site's partition of a kind is replaced, also by
     nothing if its file is now rejected or holds no rows. Returns the per-file
     report: ``archive_name, table_name, status, row_count, columns``.
@@ -157,7 +158,8 @@ kinds are written side by side; each file's completion marker is written
     lines = stage_lines(dump_rows, staging)
     prints = {(r.archive_name, r.member): f"{r.lines}-{r.mixed}" for r in lines.groupBy(*FILE_KEY).agg(
         F.count("*").alias("lines"), F.bit_xor(F.xxhash64("line_no", "text")).alias("mixed")).collect()}
-    files = dump_files(lines.select(*FILE_KEY, "line_no", "kind", "root_name", "good_row", "elements", "has_bom"))
+    files = dump_files(lines.select(*FILE_KEY, "line_no", "kind", "good", "root_name", "end_name", "good_row",
+                                    "single_row", "elements", "has_bom"))
     # One row per file: metadata, small even for thousands of sites.
     file_rows = files.collect()
     files = spark.createDataFrame(file_rows, files.schema)

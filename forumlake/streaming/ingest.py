@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from forumlake.operators.rows import row_fingerprint
 from forumlake.schemas import bronze_schema, dump_attribute
-from forumlake.sources.dump import classify_lines, parse_rows
+from forumlake.sources.dump import classify_lines, parse_rows, typed_value
 from forumlake.streaming.runner import read_result, read_stream, run_available, schema_of
 from forumlake.tables import scratch_dir
 
@@ -32,7 +32,7 @@ def typed_rows(lines: DataFrame, table: str) -> DataFrame:
     attrs = {f.name: dump_attribute(f.name) for f in fields}
     parsed = parse_rows(lines, list(attrs.values()))
     return parsed.select(
-        *[F.col("_attrs")[attrs[f.name]].try_cast(f.dataType).alias(f.name) for f in fields],
+        *[typed_value(F.col("_attrs")[attrs[f.name]], f.dataType).alias(f.name) for f in fields],
         F.col("archive_name").alias("archive_id"),
     )
 
@@ -48,8 +48,8 @@ def stream_ingest_posts(spark: SparkSession, source: str, bronze_path: str, quar
     """
     lines = classify_lines(read_stream(spark, source, schema or schema_of(spark, source)))
     rows = lines.where((F.col("member") == "Posts.xml") & (F.col("kind") == "row"))
-    good = typed_rows(rows.where("good_row"), "Posts")
-    bad = rows.where(~F.col("good_row")).select("member", "line_no", "line", "archive_name")
+    good = typed_rows(rows.where("single_row"), "Posts")
+    bad = rows.where(~F.col("single_row")).select("member", "line_no", "line", "archive_name")
     q1 = (good.writeStream.format("parquet").partitionBy("archive_id")
           .option("checkpointLocation", f"{checkpoint}/rows").option("path", bronze_path)
           .trigger(availableNow=True).start())
