@@ -116,3 +116,14 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def finished_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the folders ``column=value`` at ``path`` whose write has ended."""
+    if not path_exists(spark, path):
+        return []
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = hadoop(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f.getPath() for f in fs.listStatus(folder) if f.getPath().getName().startswith(f"{column}=")]
+    return [unquote(f.getName().partition("=")[2]) for f in found if fs.exists(hadoop(f, "_SUCCESS"))]
