@@ -25,7 +25,7 @@ def frequent_tag_sets(posts: DataFrame, least_share: float = 0.01, least_questio
 
     def frequent(sets: DataFrame, column: str) -> DataFrame:
         return sets.groupBy("archive_id", column).agg(F.count("*").alias("questions")).join(sites, "archive_id").where(
-            (F.col("questions") >= least_questions) & (F.col("questions") >= least_share * F.col("all_questions")))
+            (F.col("questions") >= least_questions) & (F.col("questions") / F.col("all_questions") >= least_share))
 
     singles = frequent(carried, "tag").withColumn("tag_share", F.col("questions") / F.col("all_questions")).checkpoint(eager=True)
     tags = carried.join(singles.select("archive_id", "tag"), ["archive_id", "tag"], "left_semi").checkpoint(eager=True)

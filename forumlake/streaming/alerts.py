@@ -23,7 +23,7 @@ ALERTS = T.StructType([
 def to_millis(time: str) -> Column:
     """Milliseconds since 1970 of a time without zone, whatever the session's zone."""
     seconds = F.hour(time) * 3600 + F.minute(time) * 60 + F.extract(F.lit("SECOND"), F.col(time))
-    return F.unix_date(F.to_date(time)).cast("long") * 86_400_000 + F.floor(seconds * 1000)
+    return F.unix_date(F.to_date(time)).cast("long") * 86_400_000 + F.floor(seconds * 1000).cast("long")
 
 
 def from_millis(column: str) -> Column:
@@ -34,28 +34,27 @@ def watch_question(key: tuple, batches: Iterator, state: GroupState) -> Iterator
     """Keep a question's time and its earliest answer until it is answered in time or its alert is due."""
     import pandas as pd
 
-    asked, answered = state.get if state.exists else (None, None)
-    due = state.hasTimedOut
-    if not due:
+    asked, answered, settled = state.get if state.exists else (None, None, False)
+    if settled:
+        return
+    if not state.hasTimedOut:
         for rows in batches:
-            asked = min([*rows["asked"].dropna().astype("int64"), *([] if asked is None else [asked])], default=None)
-            answered = min([*rows["answered"].dropna().astype("int64"), *([] if answered is None else [answered])], default=None)
+            asked, answered = (
+                min([*map(int, rows[name].dropna()), *([] if known is None else [known])], default=None)
+                for name, known in (("asked", asked), ("answered", answered)))
     if asked is None:
-        state.update((None, int(answered)) if answered is not None else (None, None))
-        return
-    alert_at = int(asked) // MINUTE * MINUTE + WAIT
-    if not due and answered is not None and answered < alert_at:
-        if state.exists:
-            state.remove()
+        state.update((None, answered, False))
         return
+    alert_at = asked // MINUTE * MINUTE + WAIT
     # The watermark is a millisecond behind the latest post, and a timeout must lie before it.
     timeout = alert_at - 2
-    if due or timeout < state.getCurrentWatermarkMs():
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame({"archive_id": [key[0]], "id": [key[1]], "asked": [int(asked)], "alert": [alert_at]})
+    if not state.hasTimedOut and answered is not None and answered < alert_at:
+        state.update((None, None, True))
+    elif state.hasTimedOut or timeout < state.getCurrentWatermarkMs():
+        state.update((None, None, True))
+        yield pd.DataFrame({"archive_id": [key[0]], "id": [key[1]], "asked": [asked], "alert": [alert_at]})
     else:
-        state.update((int(asked), None if answered is None else int(answered)))
+        state.update((asked, answered, False))
         state.setTimeoutTimestamp(timeout)
 
 
@@ -64,17 +63,18 @@ def answer_alerts(posts: DataFrame) -> DataFrame:
 
     ``posts`` is a stream in order of creation. Answers dated before their
     question count as in time, so the time of the earliest one is kept until
-    the question comes; a question is forgotten once it is answered in time or
-    its alert is raised.
+    the question comes. Of a question that was answered in time, or whose alert
+    is raised, only a mark stays: its rows may come again with a later date.
     """
     asks, time = F.col("post_type_id") == P.QUESTION, to_millis("creation_date")
-    events = posts.where(F.col("post_type_id").isin(P.QUESTION, P.ANSWER)).select(
-        "archive_id", F.when(asks, F.col("id")).otherwise(F.col("parent_id")).alias("id"),
-        F.when(asks, time).alias("asked"), F.when(~asks, time).alias("answered"), F.timestamp_millis(time).alias("at"),
-    ).where("id is not null")
-    found = events.withWatermark("at", "1 millisecond").groupBy("archive_id", "id").applyInPandasWithState(
-        watch_question, "archive_id string, id long, asked long, alert long", "asked long, answered long", "append",
-        GroupStateTimeout.EventTimeTimeout)
+    timed = posts.withColumn("at", F.timestamp_millis(time)).withWatermark("at", "1 millisecond")
+    # Posts of any type move time on. A condition without the time would be applied before the watermark sees them.
+    question = F.when(asks, F.col("id")).when(F.col("post_type_id") == P.ANSWER, F.col("parent_id"))
+    events = timed.where(F.when(F.col("at").isNotNull(), question.isNotNull())).select(
+        "archive_id", question.alias("id"), F.when(asks, time).alias("asked"), F.when(~asks, time).alias("answered"), "at")
+    found = events.groupBy("archive_id", "id").applyInPandasWithState(
+        watch_question, "archive_id string, id long, asked long, alert long",
+        "asked long, answered long, settled boolean", "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("archive_id", "id", from_millis("asked").alias("creation_date"), from_millis("alert").alias("alert_at"))
 
 
