@@ -114,7 +114,8 @@ class Scorer:
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of a text and its probability."""
         words = LETTERS.findall((text or "").lower())
-        if not words or not self.model.languages:
+        # Numerals such as Ⅷ and ½ stand among the words, but are no letters.
+        if not self.model.languages or not any(map(str.isalpha, text or "")):
             return UNDETERMINED, 0.0
         if len(self.rows) > REMEMBERED_WORDS:
             self.rows.clear()

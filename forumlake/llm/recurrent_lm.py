@@ -35,7 +35,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-TO_LOWER = str.maketrans(UPPER, LOWER)
 SPACES = "[ \\t\\n\\u000B\\f\\r]+"
 SPLIT = re.compile("[ \t\n\x0b\f\r]+")
 
@@ -61,7 +60,8 @@ def tokens(text: Column) -> Column:
 
 def words_of(text: str | None) -> list[str]:
     """The same words, in Python."""
-    return [w for w in SPLIT.split((text or "").translate(TO_LOWER)) if w]
+    # Lower case of bytes touches A to Z alone.
+    return [w for w in SPLIT.split((text or "").encode().lower().decode()) if w]
 
 
 def ending(word: str) -> int:
@@ -195,7 +195,7 @@ class Network:
             slopes["members"][c], slopes["member_bias"][c] = states[rows].T @ error, error.sum(axis=0)
             down[rows] += error @ self.w["members"][c].T
         down = down.reshape(len(x), -1, HIDDEN)
-        carried = np.zeros_like(h)
+        carried, into_all = np.zeros_like(h), np.zeros((*x.shape, 3 * HIDDEN), dtype=np.float32)
         for t in range(len(x) - 1, -1, -1):
             before, _, keep, reset, new, back = kept[t]
             d = down[t] + carried
@@ -204,12 +204,15 @@ class Network:
             d_reset = d_new * back * reset * (1 - reset)
             into = np.concatenate([d_keep, d_reset, d_new], axis=1)
             behind = np.concatenate([d_keep, d_reset, d_new * reset], axis=1)
-            np.add.at(slopes["inputs"], x[t], into)
+            into_all[t] = into
             slopes["state"] += before.T @ behind
             carried = (d * keep + behind @ self.w["state"].T) * (x[t] != END)[:, None]
+        order = np.argsort(x, axis=None, kind="stable")
+        used, first = np.unique(x.ravel()[order], return_index=True)
+        slopes["inputs"][used] = np.add.reduceat(into_all.reshape(-1, 3 * HIDDEN)[order], first, axis=0)
         return slopes, h
 
-    def fit(self, stream: np.ndarray, streams: int = 64, rate: float = 0.008) -> None:
+    def fit(self, stream: np.ndarray, streams: int = 256, rate: float = 0.025) -> None:
         """Truncated backpropagation over a row of documents, cut into parallel streams."""
         streams = max(1, min(streams, len(stream) // (WINDOW + 1)))
         length = (len(stream) - 1) // streams

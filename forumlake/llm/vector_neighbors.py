@@ -19,8 +19,9 @@ vector is indexed and looked up. Pairs within one list are all found; of pairs
 at the threshold that lie in two lists about one in 400 is missed with vectors
 in all directions, and fewer the closer the pair.
 
-Vectors that are null, of length zero, of another size than most, or that hold
-null, NaN or infinite components link with nothing and form their own group.
+Vectors of different sizes are searched apart. Those that are null or all zero,
+or that hold null, NaN or infinite components, link with nothing and form their
+own group.
 """
 
 from __future__ import annotations
@@ -154,21 +155,8 @@ def _compare(table: pa.Table, book: Codebook, size: int, least: float) -> pa.Tab
     return pa.table({"id": ids[some], "links": links[some], "other": first[group][some]})
 
 
-def link(vectors: DataFrame, vec_id: str, vector: str, least: float = 0.9) -> DataFrame:
-    """Per vector ``vec_id, n_links, component_id, kept``, for links of cosine ``least`` or more.
-
-    ``component_id`` is the smallest id reachable by links; ``kept`` marks it.
-    """
-    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
-    finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    usable = finite & F.exists("vector", lambda v: v != 0)
-    sizes = rows.where(usable).groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").head()
-    everyone = rows.select("id")
-    if sizes is None:
-        return everyone.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
-                               F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    size = sizes["n"]
-    good = rows.where(usable & (F.size("vector") == size))
+def _link_size(good: DataFrame, size: int, least: float) -> DataFrame:
+    """``id, links, component`` of vectors that all have ``size`` components."""
     distinct = good.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("times")).checkpoint(eager=True)
     total = distinct.count()
     sample = distinct.where(sample_share(F.xxhash64("vector"), min(1.0, FIT_VECTORS / total))).select("vector")
@@ -177,7 +165,7 @@ def link(vectors: DataFrame, vec_id: str, vector: str, least: float = 0.9) -> Da
     if not len(chosen):
         chosen = distinct.select("vector").limit(1).toArrow()["vector"].combine_chunks()
     book = Codebook.fit(_unit(chosen, size), lists)
-    shared = vectors.sparkSession.sparkContext.broadcast(book)
+    shared = good.sparkSession.sparkContext.broadcast(book)
     step = BORDER * np.sqrt(2 - 2 * least) / np.sqrt(size)
 
     @F.arrow_udf("array<int>")
@@ -219,9 +207,20 @@ def link(vectors: DataFrame, vec_id: str, vector: str, least: float = 0.9) -> Da
         .select("vector", (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("links"),
                 F.coalesce("component", "id").alias("component"))
     )
-    repeated = good.join(per_vector, "vector").select("id", "links", "component")
-    rest = rows.where(~F.coalesce(usable & (F.size("vector") == size), F.lit(False))).select(
-        "id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component"))
-    return repeated.unionByName(rest).select(
+    return good.join(per_vector, "vector").select("id", "links", "component")
+
+
+def link(vectors: DataFrame, vec_id: str, vector: str, least: float = 0.9) -> DataFrame:
+    """Per vector ``vec_id, n_links, component_id, kept``, for links of cosine ``least`` or more.
+
+    ``component_id`` is the smallest id reachable by links; ``kept`` marks it.
+    """
+    rows = vectors.select(F.col(vec_id).cast("long").alias("id"), F.col(vector).alias("vector"))
+    finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
+    found = rows.where(~usable).select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("component"))
+    for r in rows.where(usable).select(F.size("vector").alias("n")).distinct().collect():
+        found = found.unionByName(_link_size(rows.where(usable & (F.size("vector") == r["n"])), r["n"], least))
+    return found.select(
         F.col("id").alias("vec_id"), F.col("links").alias("n_links"), F.col("component").alias("component_id"),
         F.col("id").eqNullSafe(F.col("component")).alias("kept"))

@@ -24,7 +24,7 @@ def test_language_and_odd_rows(spark):
     train = spark.createDataFrame(labelled, "text string, lang string")
     model = language.fit(train, F.col("text"), F.col("lang"))
     asked = [(sentence("en", 9, 99), "en"), (sentence("de", 9, 99), "de"), ("housing watery", "en"), (None, "und"),
-             ("", "und"), ("12 !? 7", "und")]
+             ("", "und"), ("12 !? 7", "und"), ("½ ² Ⅷ ①", "und")]
     docs = spark.createDataFrame(asked, "text string, want string").withColumn("score", F.lit("another column"))
     for r in docs.select("want", language.predict(docs, F.col("text"), model).alias("p")).collect():
         assert r.p.lang == r.want and 0 <= r.p.score <= 1

@@ -31,6 +31,13 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert vector_neighbors.link(vectors.where("false"), "vec_id", "embedding").count() == 0
 
 
+def test_vectors_of_every_size_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.1, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [0.0, 1.0])]
+    found = vector_neighbors.link(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {
+        1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6)}
+
+
 def test_page_parts():
     page = page_text.Page("""<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body>
         <header>Site</header><nav><ul><li>Menu</ul></nav><div class="cookie-notice">OK?</div>
