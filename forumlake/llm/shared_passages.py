@@ -8,14 +8,13 @@ one for 23 words. Two documents that share a passage share its smallest
 shingle, under each of several hash functions, and both have a window around
 it that is long enough.
 
-Windows meet by their smallest shingle and by the text a few words before or
-after it, so that short common phrases don't bring documents together. In each
-such set, every document is compared with the first one: a set of n documents
-takes n comparisons, however large. Documents may share more with each other
-than with the first one; where their text parts from its text, they meet again
-by what comes next, until no pair is new. The two texts are laid side by side,
-and a passage is wherever ``SHORTEST`` words in a row agree in at least 80 % of
-their shingles. Words that only one text has move the rest against each other;
+Windows meet by their smallest shingle and by the text before or after it, so
+that short common phrases don't bring documents together. They do so at several
+distances (``REACHES``): documents that share more with each other than with
+the rest of a set have a smaller set of their own further on. In each set, every
+document is compared with the first one: a set of n documents takes n
+comparisons, however large. The two texts are laid side by side, and a passage
+is wherever ``SHORTEST`` words in a row agree in at least 80 % of their shingles. Words that only one text has move the rest against each other;
 stretches on both sides of them count as one.
 
 Null and empty texts share nothing. A passage that only one document repeats
@@ -41,11 +40,9 @@ SHORTEST = 50
 LEAST = 0.8
 HASHES = 3
 SPAN = SHORTEST - WORDS + 1
-# Distances, in shingles, of the text by which windows meet on either side.
-# A passage reaches the further one on at least one side of its smallest shingle.
-NEAR, FAR = 8, 16
-# Texts that part from a third one meet by a shingle so far back in what all share, and the first one after it.
-BACK = 12
+# Distances, in shingles, of the text by which windows meet on either side: at each but the first, all up to it
+# must agree. A passage reaches the second one on at least one side of its smallest shingle.
+REACHES = (8, 16, 24, 32, 40)
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -91,7 +88,7 @@ def tree_spans(hashes: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.n
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compact windows of every text: ``id, value, place, before, after``."""
+    """Compact windows of every text: ``id, value, place, keys``, with a key for each distance on each side."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, words, starts in hash_words(batch.column(1)):
@@ -100,17 +97,24 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for seed in range(HASHES):
                 order = mix(found + np.uint64(seed + 1))
                 at, _, _ = tree_spans(order, where, SPAN)
-                sides = []
+                keys, inside = [], []
                 for sign in (-1, 1):
-                    near, far = at + sign * NEAR, at + sign * FAR
-                    inside = (far >= where[text[at]]) & (far < where[text[at] + 1])
-                    key = mix(found[np.where(inside, near, 0)] + mix(found[np.where(inside, far, 0)]))
-                    sides.append(pa.array((key >> np.uint64(33)).astype(np.int32), mask=~inside))
+                    key = mix(order[at] + np.uint64(sign + 2))
+                    for reach in REACHES:
+                        there = at + sign * reach
+                        within = (there >= where[text[at]]) & (there < where[text[at] + 1])
+                        key = mix(key + found[np.where(within, there, 0)])
+                        if reach > REACHES[0]:
+                            keys.append(key)
+                            inside.append(within)
+                kept = np.stack(inside, axis=1) if len(at) else np.zeros((0, 1), dtype=bool)
+                offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
+                flat = np.stack(keys, axis=1)[kept] if len(at) else np.zeros(0, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[first + text[at]]), pa.array(order[at].view(np.int64)),
                      pa.array((at - where[text[at]]).astype(np.int32)),
-                     *sides],
-                    names=["id", "value", "place", "before", "after"])
+                     pa.ListArray.from_arrays(offsets, flat.view(np.int64))],
+                    names=["id", "value", "place", "keys"])
 
 
 def _once(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,6 +144,34 @@ def common_runs(a: np.ndarray, b: np.ndarray, shifts: list[int]) -> list[tuple[i
     return sorted(out)
 
 
+def promising(runs: list[tuple[int, int, int]], size: int) -> list[tuple[int, int, int]]:
+    """Runs without those that can't add to a passage, in a text of ``size`` shingles.
+
+    Around each place of a passage enough shingles agree at one shift or another.
+    """
+    agree = np.zeros(size + 1, dtype=np.int64)
+    edges = np.array([r[:2] for r in runs], dtype=np.int64).reshape(-1, 2)
+    np.add.at(agree, edges[:, 0], 1)
+    np.add.at(agree, edges[:, 1], -1)
+    sums = np.append(0, np.cumsum(np.cumsum(agree)[:-1] > 0))
+    # A passage's first and last shingles may lie up to a fifth of its length apart from the rest.
+    span = min(SPAN, size)
+    dense = np.zeros(size + 1, dtype=np.int64)
+    starts = np.flatnonzero(sums[span:] - sums[:-span] >= (2 * LEAST - 1) * span)
+    np.add.at(dense, starts, 1)
+    np.add.at(dense, starts + span, -1)
+    inside = np.append(0, np.cumsum(np.cumsum(dense)[:-1] > 0))
+    out, covered = [], 0
+    # Repeated text agrees at very many shifts. What lies within a passage at one of them needs no other.
+    order = sorted(zip(runs, (inside[edges[:, 1]] > inside[edges[:, 0]]).tolist()), key=lambda r: (r[0][0], -r[0][1]))
+    for run, some in order:
+        if some and run[1] > covered:
+            out.append(run)
+            if run[1] - run[0] >= SPAN:
+                covered = run[1]
+    return out
+
+
 def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int, int]]]:
     """Runs that follow each other in both texts, as ``first, end, shift, column``.
 
@@ -201,25 +233,6 @@ def common_stretches(runs: list[tuple[int, int, int]]) -> list[tuple[int, int, i
     return out
 
 
-def partings(a: np.ndarray, runs: list[tuple[int, int, int]], found: list[tuple[int, int, int, int]]) -> list[dict[str, int]]:
-    """Where a text parts from another one: ``key, place``, but not within passages that were found.
-
-    Two texts that go on alike where both part from a third one have the same key there.
-    """
-    at, back, side = [], [], []
-    for first, end, _ in runs:
-        if end - first >= BACK:
-            for place, inner, sign in ((end, end - BACK, 1), (first - 1, first + BACK - 1, 2)):
-                if 0 <= place < len(a) and not any(p <= place < q for p, q, _, _ in found):
-                    at.append(place)
-                    back.append(inner)
-                    side.append(sign)
-    if not at:
-        return []
-    keys = mix(a[at] + mix(a[back] + np.array(side, dtype=np.uint64))).view(np.int64)
-    return [{"key": k, "place": p} for k, p in zip(keys.tolist(), at)]
-
-
 def _shingle_rows(texts: pa.Array) -> list[np.ndarray]:
     out = []
     for _, words, starts in hash_words(texts):
@@ -270,44 +283,27 @@ def _passages(spans: Column) -> Column:
 
 
 def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
-    """Word spans that two texts share, which meet at the given shifts, and where the first parts from the other.
-
-    A column ``struct<own, others, partings>``.
-    """
+    """Word spans that two texts share, which meet at the given shifts: a column ``struct<own, others>``."""
     spans = "array<struct<start: int, end: int>>"
 
-    @F.arrow_udf(f"own {spans}, others {spans}, partings array<struct<key: bigint, place: int>>")
+    @F.arrow_udf(f"own {spans}, others {spans}")
     def shared_words(one: pa.Array, two: pa.Array, moved: pa.Array) -> pa.Array:
-        own, others, parted = [], [], []
+        own, others = [], []
         for a, b, by in zip(_shingle_rows(one), _shingle_rows(two), moved.to_pylist()):
-            runs = common_runs(a, b, by)
-            found = common_stretches(runs)
-            parted.append(partings(a, runs, found))
+            found = common_stretches(promising(common_runs(a, b, by), len(a)))
             own.append(joined([(i, j + WORDS - 1) for i, j, _, _ in found]))
             others.append(joined([(i, j + WORDS - 1) for _, _, i, j in found]))
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        places = pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int32())]))
-        return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(others, kind), pa.array(parted, places)],
-                                          ["own", "others", "partings"])
+        return pa.StructArray.from_arrays([pa.array(own, kind), pa.array(others, kind)], ["own", "others"])
 
     return shared_words(text, other, shifts)
 
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Pairs of documents to lay side by side: ``id, other, shifts``. ``docs`` has ``id, text``."""
-    windows = docs.mapInArrow(_windows, "id long, value long, place int, before int, after int")
+    windows = docs.mapInArrow(_windows, "id long, value long, place int, keys array<long>")
     repeated = windows.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
-    sides = [F.xxhash64("value", F.lit(i), side) for i, side in enumerate(("before", "after"))]
-    met = windows.join(repeated, "value").select(
-        "id", "place",
-        F.explode(F.array(*[F.when(F.col(c).isNotNull(), k) for c, k in zip(("before", "after"), sides)])).alias("key"),
-    ).where("key is not null").checkpoint(eager=True)
-
-    return _with_first(met)
-
-
-def _with_first(met: DataFrame) -> DataFrame:
-    """Pairs ``id, other, shifts`` of every document with the first one of each set ``key``."""
+    met = windows.join(repeated, "value").select("id", "place", F.explode("keys").alias("key"))
     first = met.groupBy("key").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("b"))
     return (
         met.join(first.where("f.id < b").drop("b"), "key").where(F.col("id") != F.col("f.id"))
@@ -316,18 +312,6 @@ def _with_first(met: DataFrame) -> DataFrame:
     )
 
 
-def _compare(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """What the texts of each pair share, and where they part: ``id, other, s``."""
-    wanted = pairs.select("id").union(pairs.select("other")).distinct()
-    known = rows_with_ids(rows, wanted, "id")
-    return (
-        pairs.join(known, "id")
-        .join(known.select(F.col("id").alias("other"), F.col("text").alias("others")), "other")
-        .select("id", "other", _shared_words(F.col("text"), F.col("others"), F.col("shifts")).alias("s"))
-        .where((F.size("s.own") > 0) | (F.size("s.partings") > 0)).checkpoint(eager=True)
-    )
-
-
 def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Shared passages: ``doc_id, first_word, end_word, first_doc_id``, one row per passage of a document.
 
@@ -339,22 +323,14 @@ def find(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = candidates(rows).checkpoint(eager=True)
-    compared = _compare(rows, pairs)
-    shared, parted, tried = compared.where(F.size("s.own") > 0), None, None
-    while True:
-        new = compared.select("id", F.explode("s.partings").alias("p")).select("id", "p.key", "p.place")
-        parted = (new if parted is None else parted.union(new)).distinct().checkpoint(eager=True)
-        new = pairs.select("id", "other", F.explode("shifts").alias("shift"))
-        tried = (new if tried is None else tried.union(new)).checkpoint(eager=True)
-        pairs = (
-            _with_first(parted).select("id", "other", F.explode("shifts").alias("shift"))
-            .join(tried, ["id", "other", "shift"], "left_anti")
-            .groupBy("id", "other").agg(F.collect_set("shift").alias("shifts")).checkpoint(eager=True)
-        )
-        if pairs.isEmpty():
-            break
-        compared = _compare(rows, pairs)
-        shared = shared.union(compared.where(F.size("s.own") > 0))
+    wanted = pairs.select("id").union(pairs.select("other")).distinct()
+    known = rows_with_ids(rows, wanted, "id")
+    shared = (
+        pairs.join(known, "id")
+        .join(known.select(F.col("id").alias("other"), F.col("text").alias("others")), "other")
+        .select("id", "other", _shared_words(F.col("text"), F.col("others"), F.col("shifts")).alias("s"))
+        .where(F.size("s.own") > 0).checkpoint(eager=True)
+    )
     both = shared.select("id", "other", F.explode("s.own").alias("p")).union(
         shared.select("other", "other", F.explode("s.others").alias("p"))).select("id", "p.start", "p.end", "other")
     spans = F.collect_set(F.struct("start", "end", "other"))
