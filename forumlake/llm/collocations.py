@@ -30,11 +30,11 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.topk import top_k_per_group
 
+from .bitmap import Bitmap
 from .words import BASE, CHUNK, hash_spans, mix
 
 UNKNOWN = "und"
 LONGEST = 5
-BITS = 26
 
 BREAK, SPACE = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 BREAK[[*b".,;:!?\n\x0b\x0c\r"]] = True
@@ -86,23 +86,6 @@ def pair_hashes(hashes: np.ndarray) -> np.ndarray:
     return np.append(mix(hashes[:-1] * np.uint64(BASE) + hashes[1:]), np.uint64(0))[:len(hashes)]
 
 
-class Bitmap:
-    """Which hashes may belong to something frequent."""
-
-    def __init__(self, frequent: DataFrame):
-        """``frequent`` has a column ``key``. The driver gets one row for 64 bits, 2**20 at most."""
-        place = F.pmod("key", F.lit(1 << BITS))
-        rows = frequent.groupBy(F.shiftright(place, 6).alias("at")).agg(
-            F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(key, {1 << BITS}) & 63 as int))")).alias("bits")).toArrow()
-        self.bits = np.zeros(1 << (BITS - 6), dtype=np.uint64)
-        self.bits[rows["at"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        """Whether the bit of each hash is set."""
-        place = hashes & np.uint64((1 << BITS) - 1)
-        return (self.bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def _texts(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, list[str]]:
     """Texts of a batch, and hashes and names of their languages."""
     langs = batch.column("lang").to_pylist()

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .batches import rows_with_ids
+from .bitmap import Bitmap
 from .words import hash_words, mix, shingles
 
 WORD = re.compile(r"[^ \t\n\v\f\r]+")
@@ -87,34 +88,23 @@ def tree_spans(hashes: np.ndarray, starts: np.ndarray, least: int) -> tuple[np.n
     return places[keep], left[keep], right[keep]
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compact windows of every text: ``id, value, place, keys``, with a key for each distance on each side."""
+def _windows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Compact windows of some texts: all shingles, where each text begins, and each window's text, place and value."""
+    for first, words, starts in hash_words(texts):
+        found, where = shingles(words, starts, WORDS)
+        text = np.repeat(np.arange(len(where) - 1), np.diff(where))
+        for seed in range(HASHES):
+            order = mix(found + np.uint64(seed + 1))
+            at, _, _ = tree_spans(order, where, SPAN)
+            yield found, where, first + text[at], at, order[at]
+
+
+def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, key`` of every window: its document and its smallest shingle."""
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
-        for first, words, starts in hash_words(batch.column(1)):
-            found, where = shingles(words, starts, WORDS)
-            text = np.repeat(np.arange(len(where) - 1), np.diff(where))
-            for seed in range(HASHES):
-                order = mix(found + np.uint64(seed + 1))
-                at, _, _ = tree_spans(order, where, SPAN)
-                keys, inside = [], []
-                for sign in (-1, 1):
-                    key = mix(order[at] + np.uint64(sign + 2))
-                    for reach in REACHES:
-                        there = at + sign * reach
-                        within = (there >= where[text[at]]) & (there < where[text[at] + 1])
-                        key = mix(key + found[np.where(within, there, 0)])
-                        if reach > REACHES[0]:
-                            keys.append(key)
-                            inside.append(within)
-                kept = np.stack(inside, axis=1) if len(at) else np.zeros((0, 1), dtype=bool)
-                offsets = np.append(0, kept.sum(axis=1).cumsum()).astype(np.int32)
-                flat = np.stack(keys, axis=1)[kept] if len(at) else np.zeros(0, dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[first + text[at]]), pa.array(order[at].view(np.int64)),
-                     pa.array((at - where[text[at]]).astype(np.int32)),
-                     pa.ListArray.from_arrays(offsets, flat.view(np.int64))],
-                    names=["id", "value", "place", "keys"])
+        for _, _, text, _, value in _windows(batch.column(1)):
+            yield pa.RecordBatch.from_arrays([pa.array(ids[text]), pa.array(value.view(np.int64))], names=["id", "key"])
 
 
 def _once(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -301,9 +291,30 @@ def _shared_words(text: Column, other: Column, shifts: Column) -> Column:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """Pairs of documents to lay side by side: ``id, other, shifts``. ``docs`` has ``id, text``."""
-    windows = docs.mapInArrow(_windows, "id long, value long, place int, keys array<long>")
-    repeated = windows.groupBy("value").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("value")
-    met = windows.join(repeated, "value").select("id", "place", F.explode("keys").alias("key"))
+    values = docs.mapInArrow(_values, "id long, key long")
+    # Most windows have a smallest shingle of their own; they don't leave their task.
+    repeated = docs.sparkSession.sparkContext.broadcast(Bitmap(
+        values.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b")))
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for found, where, text, at, value in _windows(batch.column(1)):
+                some = repeated.value.has(value)
+                text, at, value = text[some], at[some], value[some]
+                first = np.searchsorted(where, at, side="right") - 1
+                for sign in (-1, 1):
+                    key = mix(value + np.uint64(sign + 2))
+                    for reach in REACHES:
+                        there = at + sign * reach
+                        within = (there >= where[first]) & (there < where[first + 1])
+                        key = mix(key + found[np.where(within, there, 0)])
+                        if reach > REACHES[0]:
+                            yield pa.RecordBatch.from_arrays(
+                                [pa.array(ids[text[within]]), pa.array((at - where[first])[within].astype(np.int32)),
+                                 pa.array(key[within].view(np.int64))], names=["id", "place", "key"])
+
+    met = docs.mapInArrow(meet, "id long, place int, key long")
     first = met.groupBy("key").agg(F.min(F.struct("id", "place")).alias("f"), F.max("id").alias("b"))
     return (
         met.join(first.where("f.id < b").drop("b"), "key").where(F.col("id") != F.col("f.id"))
