@@ -23,12 +23,11 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .word_cache import WordCache
+from .word_cache import WordCache, splitter
 
 # How a text is cut into words before merging, as the vocabulary was made.
-WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-)
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+find_words = splitter(WORDS)
 
 # Bytes of the longest words that are merged side by side.
 SHORT = 32
@@ -111,10 +110,10 @@ class ByteBpe:
     def split(self, text: str) -> list[str]:
         """Words of a text; a special token's string is one word."""
         if self.special_pattern is None or not self.special_pattern.search(text):
-            return WORDS.findall(text)
+            return find_words(text)
         out = []
         for i, part in enumerate(self.special_pattern.split(text)):
-            out += [part] if i % 2 else WORDS.findall(part)
+            out += [part] if i % 2 else find_words(part)
         return out
 
     def leaves(self, left: np.ndarray, right: np.ndarray, position: np.ndarray | int) -> np.ndarray:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .byte_bpe import WORDS, int_lists
+from .byte_bpe import find_words, int_lists
 from .word_cache import WordCache
 from .words import BASE, INVERSE, mix
 
@@ -62,7 +62,7 @@ class RankBpe:
         for token in ranks:
             self.reach[token[-1]] = max(self.reach[token[-1]], len(token))
         self.pairs: dict[tuple[int | None, int], bool] = {}
-        self.cache = WordCache(WORDS.findall, self.encode_words)
+        self.cache = WordCache(find_words, self.encode_words)
         tokens = list(ranks)
         lengths = np.array([len(t) for t in tokens])
         hashes = prefix_hashes(tokens, self.longest)[lengths, np.arange(len(tokens))]

@@ -13,6 +13,7 @@ document ids stay, next to each other; null ids come first.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -24,19 +25,24 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .byte_bpe import int_lists
-from .word_cache import WordCache
+from .byte_bpe import byte_letters, int_lists
+from .word_cache import WordCache, latin_pattern
 
 # Rows between entries of the row index; Bloom filters cover as many.
 ROWS_PER_INDEX = 1000
 SPACES = re.compile(r"[ \t\n\r]+")
+# Texts that lower-casing alone normalises: visible ASCII, accented Latin letters and white space.
+LATIN = re.compile(r"[ \t\n\r!-~À-ÿ]*")
 
 
 class WordEncoder:
-    """Encodes texts with the tokenizers library, each distinct word once.
+    """Encodes texts with the tokenizers library, each distinct piece once.
 
-    For tokenizers that drop white space and never join what stands on both
-    sides of it; the ids of a text are then those of its words in a row.
+    For tokenizers that lower-case a text, split it by a pattern that drops
+    white space, and merge the bytes of each piece; the ids of a text are then
+    those of its pieces in a row. Latin letters are split here, and only new
+    pieces go to the library's model. A word with any other character, or
+    with a special token, goes through the whole library.
     """
 
     def __init__(self, path: str):
@@ -45,11 +51,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.cache = WordCache(SPACES.split, self.encode_words)
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as 32-bit integers in a row."""
-        return [array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.model = self.tokenizer.model
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+        self.find_pieces = latin_pattern(pattern).findall
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.letters = dict(enumerate(byte_letters()))
+        self.cache = WordCache(self.split, self.encode_pieces)
+
+    def is_plain(self, text: str) -> bool:
+        return LATIN.fullmatch(text) is not None and not any(s in text for s in self.special)
+
+    def split(self, text: str) -> list[str]:
+        """Pieces of a text; a space marks words that are left whole."""
+        if self.is_plain(text):
+            return self.find_pieces(text.lower())
+        out = []
+        for word in SPACES.split(text):
+            out += self.find_pieces(word.lower()) if self.is_plain(word) else [" " + word]
+        return out
+
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, as 32-bit integers in a row."""
+        tokenize, letters = self.model.tokenize, self.letters
+        whole = self.tokenizer.encode_batch_fast([p[1:] for p in pieces if p[0] == " "], add_special_tokens=False)
+        ids_of_whole = (e.ids for e in whole)
+        return [array("i", next(ids_of_whole) if p[0] == " " else [t.id for t in tokenize(
+            p if p.isascii() else p.encode().decode("latin-1").translate(letters))]).tobytes() for p in pieces]
 
 
 _LOADED: dict[str, WordEncoder] = {}

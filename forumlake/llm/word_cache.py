@@ -7,13 +7,33 @@ are encoded many at a time, which lets encoders work on whole arrays.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+import regex
+
 # Words whose ids a worker keeps; beyond that it starts afresh.
 REMEMBERED_WORDS = 250_000
 # Characters of texts split into words at a time; longer texts go alone.
 CHARACTERS = 1_000_000
 
+# What the classes of a split pattern hold in Latin-1: letters, numbers and white space.
+LATIN_CLASSES = {r"\p{L}": "A-Za-zªµºÀ-ÖØ-öø-ÿ", r"\p{N}": "0-9²³¹¼-¾", r"\s": r"\t-\r \x85\xa0"}
+LATIN_TEXT = re.compile(r"[\x00-\xff]*")
+
+
+def latin_pattern(pattern: str) -> re.Pattern:
+    """A split pattern for Latin-1 texts, which takes half the time; its classes must stand in brackets."""
+    for name, letters in LATIN_CLASSES.items():
+        pattern = pattern.replace(name, letters)
+    return re.compile(pattern)
+
+
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that lists a pattern's matches in a text."""
+    in_latin, in_any = latin_pattern(pattern).findall, regex.compile(pattern).findall
+    return lambda text: in_latin(text) if LATIN_TEXT.fullmatch(text) else in_any(text)
+
 
 class WordCache:
     """Ids of words, as 32-bit integers in a row."""
