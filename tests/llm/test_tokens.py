@@ -62,6 +62,18 @@ def test_token_files_hold_every_document_in_order(spark, tmp_path):
     assert any(name.endswith(".orc") for name in os.listdir(folder))
 
 
+PARTS = ["a", "B", "'s", "'LL", "é", "É", "×", "ß", "0", "²", "µ", "İ", "Σ", "\u0301", "中", "<|endoftext|>", "<|",
+         "\x00", "\x1c", "\x85", "\xa0", "\u200b", " ", "\t", "\r\n", "!", "-"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(PARTS), max_size=12).map("".join))
+def test_ids_of_word_pieces_equal_the_library(text):
+    encoder = token_files.encoder(token_files.default_path())
+    ids = np.frombuffer(encoder.cache.encode([text])[0], dtype=np.int32).tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     folder = str(tmp_path / "none")
@@ -76,7 +88,7 @@ def ranked():
 
 @pytest.fixture(scope="module")
 def rank_library(ranked):
-    return tiktoken.Encoding("ranks", pat_str=byte_bpe.WORDS.pattern, mergeable_ranks=ranked.ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=byte_bpe.WORDS, mergeable_ranks=ranked.ranks, special_tokens={})
 
 
 @settings(max_examples=200, deadline=None)
