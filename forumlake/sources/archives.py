@@ -85,6 +85,20 @@ def _kind(path: str) -> str:
     raise ValueError(f"unknown archive format: {path}")
 
 
+def _tar_files(archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:
+    """Files of a tar archive; fails at its end if the archive is cut short or damaged.
+
+    ``tarfile`` takes a later header that it can't read for the end. A whole
+    archive has a block of zeros there.
+    """
+    for info in archive:
+        if info.isfile():
+            yield info
+    archive.fileobj.seek(archive.offset)
+    if archive.fileobj.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+        raise tarfile.ReadError(f"no end of archive at byte {archive.offset}")
+
+
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         rows = []
@@ -107,10 +121,8 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield from _lines(archive, member, m)
             else:
                 with _open(path) as f, tarfile.open(fileobj=f, mode="r:*") as t:
-                    for info in t:
-                        if info.isfile():
-                            yield from _lines(archive, info.name.rsplit("/", 1)[-1],
-                                              t.extractfile(info))
+                    for info in _tar_files(t):
+                        yield from _lines(archive, info.name.rsplit("/", 1)[-1], t.extractfile(info))
 
 
 def archive_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -136,8 +148,8 @@ def _members(file_name: str, content: bytes) -> Iterator[tuple[str, io.IOBase]]:
                         yield name.rsplit("/", 1)[-1], stream
     else:
         with tarfile.open(fileobj=io.BytesIO(content), mode="r:*") as t:
-            for info in t:
-                if info.isfile() and info.name.endswith(".xml"):
+            for info in _tar_files(t):
+                if info.name.endswith(".xml"):
                     yield info.name.rsplit("/", 1)[-1], t.extractfile(info)
 
 

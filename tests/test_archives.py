@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import tarfile
@@ -102,6 +103,29 @@ def test_packed_archives_in_a_table(spark, tmp_path):
     assert sorted(r.file_id for r in broken.collect()) == [3, 4, 5]
 
 
+def test_damaged_tar_archives_give_no_lines(spark, tmp_path):
+    """Archives made up for the test: whole, cut at or in the second header, and with that header damaged."""
+    from forumlake.sources.archives import packed_lines
+
+    packed = io.BytesIO()
+    with tarfile.open(fileobj=packed, mode="w") as t:
+        for name in ("Posts.xml", "Users.xml"):
+            info = tarfile.TarInfo(name)
+            info.size = 6
+            t.addfile(info, io.BytesIO(b"<a/>\nb"))
+    whole = packed.getvalue()
+    second = 2 * tarfile.BLOCKSIZE
+    damaged = whole[:second] + b"?" * 200 + whole[second + 200:]
+    contents = [whole, whole[:second], whole[:second + 100], damaged, gzip.compress(whole), gzip.compress(damaged)]
+    table = spark.createDataFrame(
+        [(i, "site", "site.tar.gz" if c[:2] == b"\x1f\x8b" else "site.tar", c) for i, c in enumerate(contents)],
+        "file_id long, archive_name string, file_name string, content binary")
+    lines, broken = packed_lines(table, str(tmp_path / "lines"))
+    assert sorted((r.file_id, r.member, r.line) for r in lines.collect()) == [
+        (i, member, line) for i in (0, 4) for member in ("Posts.xml", "Users.xml") for line in ("<a/>", "b")]
+    assert sorted(r.file_id for r in broken.collect()) == [1, 2, 3, 5]
+
+
 def test_reports_from_packed_archives(spark, sf01):
     """The reports equal those over posts parsed from the unpacked lines directly."""
     from pyspark.sql import functions as F
