@@ -31,14 +31,16 @@ def merge_into_stored(incoming: DataFrame, path: str) -> DataFrame:
     """Merge ``incoming`` into the posts table stored by site at ``path``; returns what ``merge_posts`` does.
 
     The merged rows are written to a folder of their own first, so a run that
-    stops halfway leaves the stored table whole, and can be repeated.
+    stops halfway leaves the stored table whole, and can be repeated. Sites
+    without an inserted or replaced post are not written again.
     """
     spark = incoming.sparkSession
     merged = merge_posts(read_sites(spark, path, incoming.schema), incoming)
     beside = scratch_dir(spark, "posts-merged")
     merged.write.parquet(beside)
     result = spark.read.parquet(beside)
-    write_sites(result.drop("change"), path)
+    changed = result.where("change != 'kept'").select(F.col("archive_id").alias("_changed")).distinct()
+    write_sites(result.drop("change").join(changed, F.col("archive_id").eqNullSafe(F.col("_changed")), "left_semi"), path)
     return result
 
 

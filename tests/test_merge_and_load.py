@@ -36,6 +36,24 @@ def test_merge_tells_what_changed(spark, tmp_path):
     assert {r.id: (r.change, r.title) for r in again} == {i: ("kept", t) for i, (_, t) in got.items()}
 
 
+def test_only_changed_sites_are_written_again(spark, tmp_path):
+    sites = {"a": "a", "b": "b", None: "__HIVE_DEFAULT_PARTITION__"}
+    path = tmp_path / "posts"
+    merge.write_sites(_post(spark, *({"archive_id": s, "id": i} for s in sites for i in (1, 2))), str(path))
+
+    def files():
+        return {s: {f.name for f in (path / f"archive_id={folder}").glob("*.parquet")} for s, folder in sites.items()}
+
+    before = files()
+    merge.merge_into_stored(_post(spark, {"archive_id": "b", "id": 3}, {"archive_id": None, "id": 3}), str(path))
+    after = files()
+    assert before["a"] and after["a"] == before["a"]
+    assert after["b"].isdisjoint(before["b"]) and after[None].isdisjoint(before[None])
+    stored = merge.read_sites(spark, str(path), _post(spark).schema).select("archive_id", "id").collect()
+    assert len(stored) == 8
+    assert {tuple(r) for r in stored} == {("a", 1), ("a", 2), *((s, i) for s in ("b", None) for i in (1, 2, 3))}
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd_dir"])
 def test_merge_dump_job(spark, request, which):
     tables_dir = request.getfixturevalue(which)
