@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +15,9 @@ from forumlake.streaming.runner import read_stream, schema_of
 
 MINUTE = 60_000
 WAIT = 60 * MINUTE
+# Groups in which each site's questions are watched; a call for each question would take far longer.
+PARTS = 32
+SETTLED, NEVER = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 ALERTS = T.StructType([
     T.StructField("archive_id", T.StringType()), T.StructField("id", T.LongType()),
     T.StructField("creation_date", T.TimestampNTZType()), T.StructField("alert_at", T.TimestampNTZType()),
@@ -30,32 +34,42 @@ def from_millis(column: str) -> Column:
     return F.expr(f"timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, cast({column} as decimal(15, 0)) / 1000)")
 
 
-def watch_question(key: tuple, batches: Iterator, state: GroupState) -> Iterator:
-    """Keep a question's time and its earliest answer until it is answered in time or its alert is due."""
+def earliest(ids: np.ndarray, asked: np.ndarray, answered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each id once, in order, with the earliest of its times."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    return ids[first], np.minimum.reduceat(asked[order], first), np.minimum.reduceat(answered[order], first)
+
+
+def watch_questions(key: tuple, batches: Iterator, state: GroupState) -> Iterator:
+    """Keep the times and earliest answers of some questions of a site until they are answered in time or due.
+
+    The state holds a row of numbers each for ids, times and answers; a settled question's time is ``SETTLED``.
+    """
     import pandas as pd
 
-    asked, answered, settled = state.get if state.exists else (None, None, False)
-    if settled:
-        return
+    known = [np.frombuffer(v, dtype=np.int64) for v in state.get] if state.exists else [np.zeros(0, dtype=np.int64)] * 3
     if not state.hasTimedOut:
-        for rows in batches:
-            asked, answered = (
-                min([*map(int, rows[name].dropna()), *([] if known is None else [known])], default=None)
-                for name, known in (("asked", asked), ("answered", answered)))
-    if asked is None:
-        state.update((None, answered, False))
+        new = [[rows["id"].to_numpy(np.int64), *(rows[name].astype("Int64").fillna(NEVER).to_numpy(np.int64)
+                                                 for name in ("asked", "answered"))] for rows in batches]
+        known = [np.concatenate(v) for v in zip(known, *new)]
+    if not len(known[0]):
         return
-    alert_at = asked // MINUTE * MINUTE + WAIT
+    ids, asked, answered = earliest(*known)
+    waiting = (asked != SETTLED) & (asked != NEVER)
+    alert_at = np.where(waiting, asked, 0) // MINUTE * MINUTE + WAIT
+    in_time = waiting & (answered < alert_at)
     # The watermark is a millisecond behind the latest post, and a timeout must lie before it.
     timeout = alert_at - 2
-    if not state.hasTimedOut and answered is not None and answered < alert_at:
-        state.update((None, None, True))
-    elif state.hasTimedOut or timeout < state.getCurrentWatermarkMs():
-        state.update((None, None, True))
-        yield pd.DataFrame({"archive_id": [key[0]], "id": [key[1]], "asked": [asked], "alert": [alert_at]})
-    else:
-        state.update((asked, answered, False))
-        state.setTimeoutTimestamp(timeout)
+    due = waiting & ~in_time & (timeout < state.getCurrentWatermarkMs())
+    state.update(tuple(v.tobytes() for v in (ids, np.where(in_time | due, SETTLED, asked), answered)))
+    still = waiting & ~in_time & ~due
+    if still.any():
+        state.setTimeoutTimestamp(int(timeout[still].min()))
+    if due.any():
+        yield pd.DataFrame({"archive_id": pd.Series([key[0]] * int(due.sum()), dtype=object), "id": ids[due],
+                            "asked": asked[due], "alert": alert_at[due]})
 
 
 def answer_alerts(posts: DataFrame) -> DataFrame:
@@ -72,9 +86,9 @@ def answer_alerts(posts: DataFrame) -> DataFrame:
     question = F.when(asks, F.col("id")).when(F.col("post_type_id") == P.ANSWER, F.col("parent_id"))
     events = timed.where(F.when(F.col("at").isNotNull(), question.isNotNull())).select(
         "archive_id", question.alias("id"), F.when(asks, time).alias("asked"), F.when(~asks, time).alias("answered"), "at")
-    found = events.groupBy("archive_id", "id").applyInPandasWithState(
-        watch_question, "archive_id string, id long, asked long, alert long",
-        "asked long, answered long, settled boolean", "append", GroupStateTimeout.EventTimeTimeout)
+    found = events.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS))).groupBy("archive_id", "part").applyInPandasWithState(
+        watch_questions, "archive_id string, id long, asked long, alert long",
+        "ids binary, asked binary, answered binary", "append", GroupStateTimeout.EventTimeTimeout)
     return found.select("archive_id", "id", from_millis("asked").alias("creation_date"), from_millis("alert").alias("alert_at"))
 
 

@@ -9,6 +9,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -101,3 +102,30 @@ def test_frequent_tag_sets(spark, request, which):
     for r in got:
         questions, share, lift = want[r.archive_id, tuple(r.tags)]
         assert r.questions == questions and math.isclose(r.share, share) and math.isclose(r.lift, lift)
+
+
+class KeptState:
+    """State of one group of questions, at a watermark of three hours."""
+
+    exists, hasTimedOut, timeout = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 180 * alerts.MINUTE
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, time):
+        self.timeout = time
+
+
+def test_one_call_watches_many_questions():
+    minute, state = alerts.MINUTE, KeptState()
+    rows = pd.DataFrame({"id": [1, 2, 2, 3, 4], "asked": [minute, minute, None, 170 * minute, None],
+                         "answered": [None, None, 5 * minute, None, minute]})
+    found = list(alerts.watch_questions(("a", 0), iter([rows]), state))
+    assert [f.to_dict("records") for f in found] == [
+        [{"archive_id": "a", "id": 1, "asked": minute, "alert": 61 * minute}]]
+    assert state.timeout == 230 * minute - 2
+    # Settled questions stay so when their rows come again.
+    assert list(alerts.watch_questions(("a", 0), iter([rows]), state)) == []
