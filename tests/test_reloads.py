@@ -6,6 +6,7 @@ from xml.etree import ElementTree
 
 import pytest
 
+from forumlake.operators import graph
 from forumlake.operators.graph import connected_components
 from forumlake.plans import ingest, quality, warehouse
 from forumlake.sources.dump import classify_lines, dump_files, parse_rows
@@ -119,3 +120,22 @@ def test_long_chains_form_one_component(spark):
     edges = spark.createDataFrame(list(zip(chain, chain[1:])), "a bigint, b bigint")
     out = connected_components(edges, [], "a", "b").collect()
     assert len(out) == 300 and {r.component for r in out} == {1}
+
+
+def test_components_found_in_several_tasks_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_EDGES", 100)
+    chain = [*range(1, 301), 1000, 1001]
+    edges = spark.createDataFrame([e for e in zip(chain, chain[1:]) if e != (300, 1000)], "a bigint, b bigint").repartition(5)
+    out = {r.node: r.component for r in connected_components(edges, [], "a", "b").collect()}
+    assert out == {n: 1 if n <= 300 else 1000 for n in chain}
+
+
+def test_small_graphs_take_few_jobs(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 4), (6, 6), (None, 7)], "a bigint, b bigint")
+    spark.sparkContext.setJobGroup("small graph", "")
+    try:
+        out = connected_components(edges, [], "a", "b").collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, out)) == [(1, 1), (2, 1), (3, 1), (4, 4), (5, 4)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("small graph")) <= 6
