@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from forumlake.llm import collocations
+from forumlake.llm.bitmap import Bitmap
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 COLUMNS = "doc_id long, text string, lang string, rank string"
@@ -63,3 +66,16 @@ def test_scores_of_large_counts_are_exact(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], COLUMNS)
     assert collocations.find(docs, F.col("text"), F.col("lang")).count() == 0
+
+
+def test_rare_phrases_of_frequent_pairs_are_not_spelled(spark):
+    words = next(collocations.split_words(pa.array(["a b c d"]), np.zeros(1, dtype=np.uint64)))
+
+    def bitmap(hashes):
+        return Bitmap(spark.createDataFrame([(int(h),) for h in hashes.view(np.int64)], "key long"))
+
+    often, pairs = bitmap(words.hashes), bitmap(collocations.pair_hashes(words.hashes))
+    longer = {size: key for size, _, key in collocations._phrases(words, often, pairs)}
+    assert {size: len(key) for size, key in longer.items()} == {1: 4, 2: 3, 3: 2, 4: 1, 5: 0}
+    found = {size: at.tolist() for size, at, _ in collocations._phrases(words, often, pairs, bitmap(longer[3][1:]))}
+    assert found == {1: [0, 1, 2, 3], 2: [0, 1, 2], 3: [1], 4: [], 5: []}
