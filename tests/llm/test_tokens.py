@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -139,3 +140,15 @@ def test_a_document_is_found_without_reading_all_rows(spark, tmp_path):
     assert plan.executeCollect().__len__() == 1
     scan = plan.collectLeaves().apply(0)
     assert 1 <= scan.metrics().apply("numOutputRows").value() <= 2 * token_files.ROWS_PER_INDEX
+
+
+def test_many_new_words_take_little_memory(bpe):
+    words = [f"word{n:016}" for n in range(40_000)]
+    tracemalloc.start()
+    try:
+        found = bpe.encode_words(words)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found[-1] == np.array(bpe.merge_word(words[-1].encode()), dtype=np.int32).tobytes()
+    assert peak < 60e6
