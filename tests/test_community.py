@@ -185,6 +185,15 @@ def test_post_search(spark, tables_dir):
         assert r.post_id == post and abs(r.score - score) < 2e-6
 
 
+def test_words_are_counted_without_holding_other_posts(spark):
+    found = spark.createDataFrame([("s", 1, ["b", "a", "b"]), ("s", 1, ["a"]), (None, 2, []), (None, 3, ["c"])],
+                                  "archive_id string, post_id long, words array<string>")
+    counted = search.count_in_posts(found)
+    assert sorted(map(tuple, counted.collect()), key=str) == [
+        ("s", 1, 1, "a", 1), ("s", 1, 3, "a", 1), ("s", 1, 3, "b", 2), (None, 3, 1, "c", 1)]
+    assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()
+
+
 def test_active_users(spark, tables_dir):
     active = defaultdict(set)
     for table, user in (("posts", "owner_user_id"), ("comments", "user_id")):
