@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tracemalloc
+import weakref
 import zlib
 
 import numpy as np
@@ -75,6 +76,15 @@ def test_ids_of_word_pieces_equal_the_library(text):
     assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_worker_keeps_one_tokenizer_at_a_time():
+    first = byte_bpe.tokenizer(byte_bpe.default_path())
+    assert byte_bpe.tokenizer(byte_bpe.default_path()) is first
+    gone = weakref.ref(first)
+    del first
+    token_files.encoder(token_files.default_path())
+    assert gone() is None
+
+
 def test_no_documents(spark, tmp_path):
     none = spark.createDataFrame([], "doc_id long, text string")
     folder = str(tmp_path / "none")
