@@ -8,6 +8,7 @@ import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -76,6 +77,24 @@ def test_ids_of_word_pieces_equal_the_library(text):
     assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([*PARTS, "\v", "\f"]), max_size=8).map("".join), max_size=5))
+def test_ids_of_many_texts_equal_the_library(texts):
+    encoder = token_files.encoder(token_files.default_path())
+    want = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    found = list(encoder.encode(pa.array([*texts, None], pa.string())))
+    assert [i for ids, _ in found for i in ids] == [i for ids in want for i in ids]
+    assert [n for _, sizes in found for n in sizes] == [*map(len, want), 0]
+
+
+def test_repeated_words_are_split_once(monkeypatch):
+    encoder = token_files.WordEncoder(token_files.default_path())
+    split, seen = encoder.split_lines, []
+    monkeypatch.setattr(encoder, "split_lines", lambda lines: seen.append(lines) or split(lines))
+    list(encoder.encode(pa.array(["water, green water, " * 100, "green house"] * 50)))
+    assert sorted("".join(seen).split()) == ["green", "house", "water,"]
+
+
 def test_a_worker_keeps_one_tokenizer_at_a_time():
     first = byte_bpe.tokenizer(byte_bpe.default_path())
     assert byte_bpe.tokenizer(byte_bpe.default_path()) is first
