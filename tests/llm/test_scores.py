@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,6 +78,17 @@ def test_network_learns_from_every_text(spark, monkeypatch):
     assert scores[1] > scores[2]
 
 
+def test_repeated_words_are_looked_up_once():
+    counts = recurrent_lm.Counts(3, 2, 1, {"green": (7, 2)}, np.ones(1))
+    model, asked = recurrent_lm.LanguageModel(counts, None), []
+    look_up = model.look_up
+    model.look_up = lambda words: asked.extend(words.to_pylist()) or look_up(words)
+    first, none, last = model.token_ids(pa.array([" GREEN water\vgreen " * 50, None, "Éa water"]))
+    water, other = recurrent_lm.ending("er"), recurrent_lm.ending("Éa")
+    assert first.tolist() == [7, water, 7] * 50 + [0] and none.tolist() == [0] and last.tolist() == [other, water, 0]
+    assert sorted(asked) == ["green", "water", "Éa"]
+
+
 def test_network_is_a_distribution_and_carries_its_state():
     size = recurrent_lm.CLASSES * recurrent_lm.PER_CLASS
     net = recurrent_lm.Network(np.full(size, 1 / size))
